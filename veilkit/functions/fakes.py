@@ -22,7 +22,8 @@ ASCII_FOLD = "aaaaaeeeeiiiiooooouuuucnAAAAAEEEEIIIIOOOOOUUUUCN"
 
 
 def _word_array(words) -> Column:
-    return F.array(*[F.lit(w) for w in words])
+    """A word list as one literal string split once: a tiny expression that constant-folds."""
+    return F.split(F.lit("|".join(words)), r"\|")
 
 
 def _u32(h: Column, start: int) -> Column:

@@ -119,3 +119,16 @@ def union_all(frames: list[DataFrame]) -> DataFrame | None:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a table over at least ``min_partitions`` tasks before CPU-heavy work.
+
+    A small file stored as a single row group is read by one task; regex-heavy
+    rewriting of it would then run on one core. Large inputs already have more
+    partitions than cores and are left alone (no shuffle is added).
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df

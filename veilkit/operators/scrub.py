@@ -125,31 +125,30 @@ def word_run_lengths(prepared: DataFrame) -> list[int]:
     return sorted(r[0] for r in prepared.select("core_words").distinct().collect())
 
 
+def run_pattern(words: int) -> str:
+    """Regex whose group 1 is the run of ``words`` words starting at each word start.
+
+    The lookahead makes matches overlap, so every word start yields its run;
+    words are maximal runs of letters and digits and the run keeps the exact
+    characters between them.
+    """
+    sep = r"[^\p{L}\p{N}]+"
+    body = ALNUM_RUN + ("(?:" + sep + ALNUM_RUN + "){" + str(words - 1) + "}" if words > 1 else "")
+    return r"(?<![\p{L}\p{N}])(?=(" + body + "))"
+
+
 def candidates(texts: DataFrame, key_cols: list[str], text_col: str, lengths: list[int]) -> DataFrame:
     """Every distinct run of ``L`` consecutive words of each text, for each L in ``lengths``.
 
-    A run keeps the exact characters between its words, and both of its ends
-    touch a non-alphanumeric character or the text edge by construction. Runs
-    are built inside the row's arrays and deduplicated there, so a text that
-    repeats the same sentence many times yields each run once.
+    Both ends of a run touch a non-alphanumeric character or the text edge by
+    construction. Runs are deduplicated within the row, so a text that repeats
+    the same sentence many times yields each run once. All of it is native
+    regex and array functions, with no per-element lambdas.
     """
     t = F.col(text_col)
-    toks = F.regexp_extract_all(t, F.lit(ALNUM_RUN), F.lit(0))
-    seps = F.split(t, ALNUM_RUN, -1)
-    base = texts.select(*key_cols, toks.alias("toks"), seps.alias("seps")).where(F.size("toks") > 0)
-    n = F.size("toks")
-    # interleaved = [tok0, sep1, tok1, sep2, ..., tok(n-1)]
-    inter = F.slice(F.flatten(F.zip_with(F.col("toks"), F.slice(F.col("seps"), 2, n),
-                                         lambda a, b: F.array(a, b))), 1, n * 2 - 1)
-    lens = F.array(*[F.lit(x) for x in lengths])
-
-    def runs_at(inter_col, i):
-        return F.transform(F.filter(lens, lambda L: i + L <= n),
-                           lambda L: F.array_join(F.slice(inter_col, i * 2 + 1, L * 2 - 1), ""))
-
-    runs = let(inter, lambda iv: F.array_distinct(F.flatten(
-        F.transform(F.sequence(F.lit(0), n - 1), lambda i: runs_at(iv, i)))))
-    return base.select(*key_cols, F.explode(runs).alias("candidate"))
+    runs = F.array_distinct(F.flatten(F.array(*[
+        F.regexp_extract_all(t, F.lit(run_pattern(n)), F.lit(1)) for n in lengths])))
+    return texts.select(*key_cols, F.explode(runs).alias("candidate"))
 
 
 def hits_regex(names: Column) -> Column:

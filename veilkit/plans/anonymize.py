@@ -29,7 +29,7 @@ from veilkit.config import DEFAULT_RULES, EMAIL, NAME, PHONE, PII_KINDS, Rules
 from veilkit.functions.fakes import Faker
 from veilkit.functions.text import strip_ws, words
 from veilkit.operators import detection as det
-from veilkit.operators.fields import INTEGER_TYPES, column_fields, field_values, leaf_fields
+from veilkit.operators.fields import INTEGER_TYPES, column_fields, field_values, leaf_fields, spread
 from veilkit.operators.nested import leaf_count, rewrite
 from veilkit.operators.sampling import sample_values
 from veilkit.operators.scrub import TextScrubber, prepare_dictionary, with_known_name_hits, word_run_lengths
@@ -158,6 +158,9 @@ class Anonymizer:
     def _column_rule(self, kind: str, c):
         return self.faker.for_kind(kind, c)
 
+    def _rule_for(self, kind: str):
+        return lambda v: self._column_rule(kind, v)
+
     def _long_or_multi(self, kind: str, c):
         long = F.length(c) > self.rules.long_text_chars
         if kind == EMAIL:
@@ -174,6 +177,8 @@ class Anonymizer:
         """
         df = self.tables[table] if df is None else df
         schema = df.schema
+        if self.text_columns(table):
+            df = spread(df)
         targets = self.targets(table)
         text_cols = self.text_columns(table)
         scrub_cols = [c for c in text_cols if passes in ("both", "free_text") or c in targets]
@@ -183,29 +188,60 @@ class Anonymizer:
             if lengths:
                 df = with_known_name_hits(df, scrub_cols, self.scrubber, self.prepared_dictionary(), lengths)
                 hits = F.col("_hits")
+        # Each rule is built once per table and applied to all of its columns
+        # through one transform over an array; a separate projection keeps it
+        # evaluated once per cell (Catalyst does not inline a costly expression
+        # that is used more than once).
+        roles = {}
+        for f in schema.fields:
+            if isinstance(f.dataType, T.StringType):
+                kind, is_text = targets.get(f.name), f.name in text_cols
+                if kind is not None and is_text:
+                    roles[f.name] = ("both", kind)
+                elif kind is not None and passes != "free_text":
+                    roles[f.name] = ("column", kind)
+                elif is_text and passes != "structured":
+                    roles[f.name] = ("text", None)
+        scrub_cols = [c for c, r in roles.items() if r[0] in ("text", "both")]
+        by_kind: dict[str, list[str]] = {}
+        for c, (role, kind) in roles.items():
+            if role in ("column", "both") and passes != "free_text":
+                by_kind.setdefault(kind, []).append(c)
+        staged = {}
+        if scrub_cols:
+            staged["__scrubbed"] = F.transform(F.array(*[F.col(c) for c in scrub_cols]),
+                                               lambda t: self.scrubber.scrub(t, hits))
+        for kind, cols in by_kind.items():
+            staged["__fake_" + kind] = F.transform(F.array(*[F.col(c) for c in cols]), self._rule_for(kind))
+        if staged:
+            df = df.select("*", *[e.alias(n) for n, e in staged.items()])
+
+        def scrubbed(name):
+            return F.col("__scrubbed")[scrub_cols.index(name)]
+
+        def faked(kind, name):
+            return F.col("__fake_" + kind)[by_kind[kind].index(name)]
+
         out_cols = []
         originals = []
         for f in schema.fields:
             c = F.col(f.name)
             new = c
             kind = targets.get(f.name)
-            is_text = f.name in text_cols
-            if isinstance(f.dataType, T.StringType):
-                if kind is not None and is_text:
-                    scrubbed = self.scrubber.scrub(c, hits)
-                    key = self.faker.key_for_kind(kind, c)
-                    if passes == "structured":
-                        new = F.when(self._long_or_multi(kind, c), scrubbed).otherwise(self._column_rule(kind, c))
-                    elif passes == "free_text":
-                        new = F.when(self._long_or_multi(kind, c) | key.isNotNull(), c).otherwise(scrubbed)
-                    else:
-                        new = (F.when(self._long_or_multi(kind, c), scrubbed)
-                               .when(key.isNotNull(), self._column_rule(kind, c)).otherwise(scrubbed))
-                elif kind is not None:
-                    if passes != "free_text":
-                        new = self._column_rule(kind, c)
-                elif is_text and passes != "structured":
-                    new = self.scrubber.scrub(c, hits)
+            role = roles.get(f.name, (None, None))[0]
+            if role == "both":
+                key = self.faker.key_for_kind(kind, c)
+                long_or_multi = self._long_or_multi(kind, c)
+                if passes == "structured":
+                    new = F.when(long_or_multi, scrubbed(f.name)).otherwise(faked(kind, f.name))
+                elif passes == "free_text":
+                    new = F.when(long_or_multi | key.isNotNull(), c).otherwise(scrubbed(f.name))
+                else:
+                    new = F.when(long_or_multi | key.isNull(), scrubbed(f.name)).otherwise(faked(kind, f.name))
+            elif role == "column":
+                new = faked(kind, f.name)
+            elif role == "text":
+                new = scrubbed(f.name)
             elif isinstance(f.dataType, INTEGER_TYPES) and kind == PHONE and passes != "free_text":
                 new = self.faker.phone(c.cast("string")).try_cast(f.dataType)
             elif isinstance(f.dataType, (T.StructType, T.ArrayType)) and passes != "free_text":

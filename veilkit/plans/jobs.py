@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from veilkit.config import DEFAULT_RULES, EMAIL, NAME, PHONE
 from veilkit.operators import detection as det
 from veilkit.operators import inventory, mapping, policy, reports
-from veilkit.operators.fields import column_fields, field_values, leaf_fields, union_all
+from veilkit.operators.fields import column_fields, field_values, leaf_fields, spread, union_all
 from veilkit.operators.scrub import with_known_name_hits
 from veilkit.plans.anonymize import Anonymizer
 from veilkit.plans.writer import write_dataset as write_tables
@@ -227,7 +227,7 @@ def name_dictionary(spark: SparkSession, root: str) -> DataFrame:
 def _tickets_text(spark, root, body) -> DataFrame:
     a = anonymizer(spark, root)
     c = F.col("description")
-    return a.tables["support_tickets"].select("id", "updated_at", a.scrubber.guarded(c, body(a, c)).alias("description"))
+    return spread(a.tables["support_tickets"]).select("id", "updated_at", a.scrubber.guarded(c, body(a, c)).alias("description"))
 
 
 def scrub_text_emails(spark: SparkSession, root: str) -> DataFrame:
@@ -243,7 +243,7 @@ def scrub_new_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _tickets_with_hits(a: Anonymizer, masked: bool) -> DataFrame:
-    return with_known_name_hits(a.tables["support_tickets"], ["description"], a.scrubber,
+    return with_known_name_hits(spread(a.tables["support_tickets"]), ["description"], a.scrubber,
                                 a.prepared_dictionary(), a.run_lengths(), masked=masked)
 
 
@@ -263,7 +263,7 @@ def scrub_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _text_cells_with_hits(a: Anonymizer) -> DataFrame:
-    cells = reports.text_cells(a.tables, text_columns_of(a))
+    cells = spread(reports.text_cells(a.tables, text_columns_of(a)))
     return with_known_name_hits(cells, ["text"], a.scrubber, a.prepared_dictionary(), a.run_lengths(),
                                 masked=False)
 
