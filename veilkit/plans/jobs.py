@@ -451,9 +451,19 @@ def _key_value_pairs(a: Anonymizer, outs: dict[str, DataFrame]) -> DataFrame:
             f = fields[(t, path)]
             out_col = F.col(f.top) if f.top in APP_DATASET.keys[t] else F.col("__out__" + f.top)
             pairs = F.arrays_zip(f.values().alias("o"), f.values_on(out_col).alias("n"))
-            frames.append(j.select(F.lit(kind).alias("pii_type"), F.explode(pairs).alias("p"))
-                          .select("pii_type", a.faker.key_for_kind(kind, F.col("p.o")).alias("key"),
-                                  F.col("p.n").alias("new"))
+            cells = j.select(F.explode(pairs).alias("p")).select(F.col("p.o").alias("o"), F.col("p.n").alias("n"))
+            if kind == EMAIL and path in a.text_columns(t):
+                # a cell with several addresses is rewritten address by address
+                pattern = F.lit("(?U)" + a.rules.email_pattern)
+                as_text = a._long_or_multi(kind, F.col("o"))
+                frames.append(cells.where(as_text).select(
+                    F.lit(kind).alias("pii_type"),
+                    F.explode(F.arrays_zip(F.regexp_extract_all("o", pattern, F.lit(0)).alias("key"),
+                                           F.regexp_extract_all("n", pattern, F.lit(0)).alias("new"))).alias("m"))
+                    .select("pii_type", "m.key", "m.new"))
+                cells = cells.where(~as_text)
+            frames.append(cells.select(F.lit(kind).alias("pii_type"), a.faker.key_for_kind(kind, F.col("o")).alias("key"),
+                                       F.col("n").alias("new"))
                           .where(F.col("key").isNotNull()))
     return union_all(frames)
 
