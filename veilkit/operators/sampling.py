@@ -34,7 +34,10 @@ def sample_values(values: DataFrame, n: int = 100, seed: int = 17) -> DataFrame:
     smallest = (hashed.select(*FIELD_KEYS, "h").distinct()
                 .withColumn("r", F.row_number().over(by_hash))
                 .where(F.col("r") <= n).drop("r"))
-    picked = (hashed.join(F.broadcast(smallest), FIELD_KEYS + ["h"], "left_semi")
+    # ``smallest`` is unique per (field, hash), so an inner join keeps exactly the
+    # semi-join's rows; unlike a semi-join it is not pushed below the union of
+    # tables, which keeps one join for the whole dataset.
+    picked = (hashed.join(F.broadcast(smallest), FIELD_KEYS + ["h"], "inner")
               .select(*FIELD_KEYS, "key_name", "is_string", "h", "value").distinct())
     by_hash_value = Window.partitionBy(*FIELD_KEYS).orderBy("h", "value")
     return (picked.withColumn("sample_rank", F.row_number().over(by_hash_value))

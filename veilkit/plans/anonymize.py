@@ -19,6 +19,8 @@ written: fakes are recomputed from the secret.
 
 from __future__ import annotations
 
+import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -33,7 +35,7 @@ from veilkit.operators.fields import INTEGER_TYPES, column_fields, field_values,
 from veilkit.operators.nested import leaf_count, rewrite
 from veilkit.operators.sampling import sample_values
 from veilkit.operators.scrub import TextScrubber, prepare_dictionary, with_known_name_hits, word_run_lengths
-from veilkit.plans.writer import assert_not_source, is_complete, write_table
+from veilkit.plans.writer import assert_not_source, is_complete, read_small_text, write_small_text, write_table
 from veilkit.sources.catalog import DOCUMENT_TABLES, DatasetSpec
 
 
@@ -268,14 +270,22 @@ class Anonymizer:
             exprs.append((t.path, t.pii_type, e))
         return exprs
 
-    def run(self, target: str, only=None, passes: str = "both") -> DataFrame:
-        """Rewrite and write every table under ``target``; return the change report."""
+    def run(self, target: str, only=None, passes: str = "both", parallel_tables: int = 4) -> DataFrame:
+        """Rewrite and write every table under ``target``; return the change report.
+
+        Tables are submitted from a few driver threads, so the planning of one
+        table overlaps the execution of another and small tables do not wait
+        for large ones. The plan and the dictionary are built once, before.
+        """
         assert_not_source(self.spark, target, self.tables)
-        rows = []
-        for table in self.tables:
-            if only is not None and table not in only:
-                continue
-            rows.extend(self._run_table(table, target, passes))
+        names = [t for t in self.tables if only is None or t in only]
+        self.plan()
+        if any(self.text_columns(t) for t in names):
+            self.prepared_dictionary()
+        workers = max(1, min(parallel_tables, len(names)))
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            results = list(pool.map(lambda t: self._run_table(t, target, passes), names))
+        rows = [r for rs in results for r in rs]
         self.release()
         schema = "table_name string, column_name string, pass string, cells bigint"
         report = self.spark.createDataFrame(rows, schema)
@@ -283,10 +293,11 @@ class Anonymizer:
 
     def _run_table(self, table: str, target: str, passes: str) -> list[tuple]:
         out_dir = f"{target.rstrip('/')}/{table}"
-        report_dir = f"{target.rstrip('/')}/_reports/{passes}/{table}"
-        schema = "table_name string, column_name string, pass string, cells bigint"
-        if is_complete(self.spark, out_dir) and is_complete(self.spark, report_dir):
-            return [tuple(r) for r in self.spark.read.schema(schema).json(report_dir).collect()]
+        report_file = f"{target.rstrip('/')}/_reports/{passes}/{table}.json"
+        if is_complete(self.spark, out_dir):
+            done = _parse_report(read_small_text(self.spark, report_file))
+            if done is not None:
+                return done
         df = self.rewrite(table, passes, with_originals=True)
         metrics = []
         if passes in ("both", "structured"):
@@ -317,10 +328,20 @@ class Anonymizer:
         else:
             write_table(df.select(*base_cols), out_dir)
         rows = [(table, path, p, int(values.get(f"m{i}", 0) or 0)) for i, (path, p, _) in enumerate(metrics)]
-        self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").json(report_dir)
+        write_small_text(self.spark, report_file, json.dumps(rows))
         return rows
 
 
+def _parse_report(text: str | None):
+    """Report rows of a finished table, or None when the file is missing or cut short."""
+    if text is None:
+        return None
+    try:
+        return [tuple(r) for r in json.loads(text)]
+    except ValueError:
+        return None
+
+
 def with_totals(report: DataFrame) -> DataFrame:
     """Add one total row per pass with null table and column names."""
     totals = report.groupBy("pass").agg(F.sum("cells").cast("bigint").alias("cells")).select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from veilkit.sources.parquet import path_exists, qualified
+from veilkit.sources.parquet import _fs_and_path, path_exists, qualified
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -49,3 +49,25 @@ def write_dataset(spark: SparkSession, tables: dict[str, DataFrame], target: str
         write_table(df.observe(obs, F.count(F.lit(1)).alias("n")), f"{target.rstrip('/')}/{name}")
         rows.append((name, int(obs.get["n"])))
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
+
+
+def write_small_text(spark: SparkSession, path: str, text: str):
+    """Write a small text file (a report, not data) through Hadoop's FileSystem."""
+    fs, p = _fs_and_path(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_small_text(spark: SparkSession, path: str) -> str | None:
+    if not path_exists(spark, path):
+        return None
+    fs, p = _fs_and_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
