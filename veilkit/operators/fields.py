@@ -28,6 +28,7 @@ class Field:
     nested: bool
     top: str
     accessor: Callable[[Column], Column]  # top-level column -> array of leaf values (may hold nulls)
+    sql: str = ""  # the same accessor as a SQL expression over the top-level column
 
     def values(self) -> Column:
         return self.accessor(F.col(self.top))
@@ -53,21 +54,29 @@ def _elements(get):
     return lambda c: F.flatten(F.transform(c, lambda x: get(x)))
 
 
-def _leaves(dtype):
-    """(path suffix, leaf name or None, accessor) for every string leaf inside a type.
+def quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
-    The accessor maps a Column of that type to an array of leaf values.
+
+def _leaves(dtype, depth: int = 0):
+    """(path suffix, leaf name or None, accessor, SQL template) for every string leaf inside a type.
+
+    The accessor maps a Column of that type to an array of leaf values; the
+    template does the same in SQL, with ``{}`` standing for the value.
     """
     if isinstance(dtype, T.StringType):
-        return [("", None, lambda c: F.array(c))]
+        return [("", None, lambda c: F.array(c), "array({})")]
     out = []
     if isinstance(dtype, T.StructType):
         for f in dtype.fields:
-            for suffix, leaf, get in _leaves(f.dataType):
-                out.append((f".{f.name}{suffix}", leaf or f.name, _member(get, f.name)))
+            for suffix, leaf, get, sql in _leaves(f.dataType, depth):
+                out.append((f".{f.name}{suffix}", leaf or f.name, _member(get, f.name),
+                            sql.replace("{}", "{}." + quote(f.name))))
     elif isinstance(dtype, T.ArrayType):
-        for suffix, leaf, get in _leaves(dtype.elementType):
-            out.append((f"[]{suffix}", leaf, _elements(get)))
+        var = f"e{depth}"
+        for suffix, leaf, get, sql in _leaves(dtype.elementType, depth + 1):
+            out.append((f"[]{suffix}", leaf, _elements(get),
+                        "flatten(transform({}, " + var + " -> " + sql.replace("{}", var) + "))"))
     return out
 
 
@@ -75,8 +84,9 @@ def leaf_fields(table: str, schema: T.StructType) -> list[Field]:
     """String leaves of every top-level column, at any depth (top-level strings included)."""
     out: list[Field] = []
     for f in schema.fields:
-        for suffix, leaf, get in _leaves(f.dataType):
-            out.append(Field(table, f.name + suffix, leaf or f.name, True, bool(suffix), f.name, get))
+        for suffix, leaf, get, sql in _leaves(f.dataType):
+            out.append(Field(table, f.name + suffix, leaf or f.name, True, bool(suffix), f.name, get,
+                             sql.replace("{}", quote(f.name))))
     return out
 
 
@@ -85,29 +95,36 @@ def column_fields(table: str, schema: T.StructType) -> list[Field]:
     out = []
     for f in schema.fields:
         if isinstance(f.dataType, T.StringType):
-            out.append(Field(table, f.name, f.name, True, False, f.name, _as_array))
+            out.append(Field(table, f.name, f.name, True, False, f.name, _as_array, f"array({quote(f.name)})"))
         elif isinstance(f.dataType, INTEGER_TYPES):
-            out.append(Field(table, f.name, f.name, False, False, f.name, _as_text_array))
+            out.append(Field(table, f.name, f.name, False, False, f.name, _as_text_array,
+                             f"array(cast({quote(f.name)} as string))"))
     return out
 
 
+def _sql_string(v: str) -> str:
+    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def field_values(tables: dict[str, DataFrame], fields: list[Field]) -> DataFrame | None:
-    """One row per non-null field value: (table_name, column_name, key_name, is_string, value)."""
+    """One row per non-null field value: (table_name, column_name, key_name, is_string, value).
+
+    Each table's fields are unpivoted by one generated SQL expression, so a
+    wide schema costs one expression, not hundreds of small ones.
+    """
     by_table: dict[str, list[Field]] = {}
     for fld in fields:
         by_table.setdefault(fld.table, []).append(fld)
     frames = []
     for table, flds in by_table.items():
-        entries = F.array(*[
-            F.struct(F.lit(f.path).alias("column_name"), F.lit(f.leaf).alias("key_name"),
-                     F.lit(f.is_string).alias("is_string"), f.values().alias("vals"))
-            for f in flds
-        ])
+        entries = ", ".join(
+            f"named_struct('column_name', {_sql_string(f.path)}, 'key_name', {_sql_string(f.leaf)}, "
+            f"'is_string', {str(f.is_string).lower()}, 'vals', {f.sql})" for f in flds)
         frames.append(
-            tables[table].select(F.inline(entries))
-            .select(F.lit(table).alias("table_name"), "column_name", "key_name", "is_string",
-                    F.explode("vals").alias("value"))
-            .where(F.col("value").isNotNull())
+            tables[table].selectExpr(f"inline(array({entries}))")
+            .selectExpr(f"{_sql_string(table)} AS table_name", "column_name", "key_name", "is_string",
+                        "explode(vals) AS value")
+            .where("value IS NOT NULL")
         )
     return union_all(frames)
 

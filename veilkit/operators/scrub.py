@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from veilkit.config import DEFAULT_RULES, Rules
 from veilkit.functions.fakes import Faker
 from veilkit.functions.text import is_blank, let, regex_quote, splice, strip_ws, words
+from veilkit.operators.fields import spread
 
 ALNUM_RUN = r"[\p{L}\p{N}]+"
 # A dictionary name matched only as a whole word: no letter or digit on either side.
@@ -205,6 +206,7 @@ def with_known_name_hits(df: DataFrame, text_cols: list[str], scrubber: TextScru
     texts = frames[0]
     for f in frames[1:]:
         texts = texts.unionByName(f)
+    texts = spread(texts)
     names = known_name_names(texts, TEXT_KEY_COLS, "_t", prepared_dictionary, lengths)
     hits = names.groupBy(*TEXT_KEY_COLS).agg(hits_regex(F.collect_set("name")).alias("_hits"))
     return keyed.join(hits, TEXT_KEY_COLS, "left")

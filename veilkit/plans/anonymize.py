@@ -179,8 +179,6 @@ class Anonymizer:
         """
         df = self.tables[table] if df is None else df
         schema = df.schema
-        if self.text_columns(table):
-            df = spread(df)
         targets = self.targets(table)
         text_cols = self.text_columns(table)
         scrub_cols = [c for c in text_cols if passes in ("both", "free_text") or c in targets]
@@ -188,8 +186,11 @@ class Anonymizer:
         if scrub_cols and passes != "structured" or any(c in targets for c in text_cols):
             lengths = self.run_lengths()
             if lengths:
+                # the join's exchange spreads the rows; only the candidate side needs spreading
                 df = with_known_name_hits(df, scrub_cols, self.scrubber, self.prepared_dictionary(), lengths)
                 hits = F.col("_hits")
+            else:
+                df = spread(df)
         # Each rule is built once per table and applied to all of its columns
         # through one transform over an array; a separate projection keeps it
         # evaluated once per cell (Catalyst does not inline a costly expression
