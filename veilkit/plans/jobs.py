@@ -21,7 +21,7 @@ from veilkit.plans.anonymize import Anonymizer
 from veilkit.plans.writer import write_dataset as write_tables
 from veilkit.session import secret_fingerprint, session_secret, work_dir
 from veilkit.sources.catalog import APP_DATASET, APP_SCHEMAS, DOCUMENT_TABLES, FLAT_TABLES
-from veilkit.sources.parquet import discover_dataset, read_config_table, read_dataset
+from veilkit.sources.parquet import read_config_table, read_dataset
 
 _CACHE: dict = {}
 
@@ -615,7 +615,7 @@ def upsert_anonymized_tickets(spark: SparkSession, root: str) -> DataFrame:
 
 # -- streams ----------------------------------------------------------------------------------
 
-def _stream_dirs(spark, root, name):
+def _stream_dirs(spark, name):
     from veilkit.session import fresh_dir
     base = fresh_dir(spark, "streams", name)
     return f"{base}/out", f"{base}/checkpoint"
@@ -624,26 +624,26 @@ def _stream_dirs(spark, root, name):
 def stream_scrub_ticket_descriptions(spark: SparkSession, root: str) -> DataFrame:
     from veilkit.streaming import jobs as sj
     a = anonymizer(spark, root)
-    target, ckpt = _stream_dirs(spark, root, "scrub_descriptions")
+    target, ckpt = _stream_dirs(spark, "scrub_descriptions")
     return sj.scrub_descriptions_stream(spark, a, sj.table_location(spark, root, "support_tickets"), target, ckpt)
 
 
 def stream_anonymize_contacts(spark: SparkSession, root: str) -> DataFrame:
     from veilkit.streaming import jobs as sj
     a = anonymizer(spark, root)
-    target, ckpt = _stream_dirs(spark, root, "contacts")
+    target, ckpt = _stream_dirs(spark, "contacts")
     return sj.anonymize_stream(spark, a, "contacts", sj.table_location(spark, root, "contacts"), target, ckpt)
 
 
 def stream_current_tickets(spark: SparkSession, root: str) -> DataFrame:
     from veilkit.streaming import jobs as sj
     a = anonymizer(spark, root)
-    target, ckpt = _stream_dirs(spark, root, "current_tickets")
+    target, ckpt = _stream_dirs(spark, "current_tickets")
     return sj.current_tickets_stream(spark, a, sj.table_location(spark, root, "support_tickets"), target, ckpt)
 
 
 def stream_daily_pii_mentions(spark: SparkSession, root: str) -> DataFrame:
     from veilkit.streaming import jobs as sj
     a = anonymizer(spark, root)
-    target, ckpt = _stream_dirs(spark, root, "daily_mentions")
+    target, ckpt = _stream_dirs(spark, "daily_mentions")
     return sj.daily_mentions_stream(spark, a, sj.table_location(spark, root, "support_tickets"), target, ckpt)
