@@ -86,3 +86,18 @@ def test_sample_is_bounded_and_repeatable(spark):
     assert len(s1) == 100 and s1 == s2
     ranks = sorted(r.sample_rank for r in sample_values(vals, 100).collect())
     assert ranks == list(range(1, 101))
+
+
+def test_entity_vote_can_veto_the_heuristic(spark):
+    from pyspark.sql import functions as F
+    from veilkit.operators import detection as det
+    from veilkit.operators.fields import column_fields, field_values
+    from veilkit.operators.sampling import sample_values
+    # made-up place names that look like person names to the heuristic
+    df = spark.createDataFrame([(x,) for x in ["Serra Azul", "Vale Fundo", "Monte Alto"]], "field string")
+    samples = sample_values(field_values({"t": df}, column_fields("t", df.schema)))
+    assert det.detect(samples).first().pii_type == "name"
+    places = det.detect(samples, entity_vote=lambda v: F.when(v.isNotNull(), F.lit(0))).first()
+    assert places.pii_type == "none"
+    unknown = det.detect(samples, entity_vote=lambda v: F.lit(None).cast("int")).first()
+    assert unknown.pii_type == "name"

@@ -28,14 +28,28 @@ def name_keyword_flags(key: Column, rules: Rules = DEFAULT_RULES) -> dict[str, C
     return {"email_kw": email_kw, "phone_kw": phone_kw, "excluded": excluded, "name_kw": name_kw}
 
 
-def content_shares(samples: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per field: email, phone and name-vote shares over its sample."""
+def content_shares(samples: DataFrame, rules: Rules = DEFAULT_RULES, entity_vote=None) -> DataFrame:
+    """Per field: email, phone and name-vote shares over its sample.
+
+    ``entity_vote`` optionally maps a value Column to 1 (an entity recogniser
+    found a person), 0 (it found only other entities) or null (no entity); the
+    heuristic decides where it is null. It is applied only to the voting
+    values (at most ``name_vote_size`` per field, at most 150 characters), so a
+    model behind a pandas UDF sees a bounded number of short strings.
+    """
     v = F.col("value")
     email_hit = starts_with_match(v, rules.email_pattern)
     phone_hit = has_match(v, rules.phone_pattern) & ~v.contains("@")
-    voter = F.col("sample_rank") <= rules.name_vote_size
-    vote = voter & F.col("is_string") & looks_like_name(
-        v, rules.name_min_chars, rules.name_max_chars, rules.name_min_words, rules.name_max_words)
+    voter = (F.col("sample_rank") <= rules.name_vote_size) & F.col("is_string")
+    heuristic = looks_like_name(v, rules.name_min_chars, rules.name_max_chars,
+                                rules.name_min_words, rules.name_max_words)
+    if entity_vote is not None:
+        short = voter & (F.length(v) <= rules.name_max_chars)
+        samples = samples.withColumn(
+            "_entity", F.when(short, entity_vote(F.when(short, v))))
+        vote = short & F.coalesce(F.col("_entity") == 1, heuristic)
+    else:
+        vote = voter & heuristic
     agg = samples.groupBy(*FIELD_KEYS).agg(
         F.first("key_name").alias("key_name"),
         F.count(F.lit(1)).alias("n"),
@@ -51,14 +65,14 @@ def content_shares(samples: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     )
 
 
-def detect(samples: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def detect(samples: DataFrame, rules: Rules = DEFAULT_RULES, entity_vote=None) -> DataFrame:
     """All three tests and the final kind for every sampled field.
 
     Columns: table_name, column_name, key_name, email_kw, email_ratio, is_email,
     phone_kw, phone_ratio, is_phone, excluded, name_kw, vote_ratio, is_name,
     pii_type, rule.
     """
-    shares = content_shares(samples, rules)
+    shares = content_shares(samples, rules, entity_vote)
     kw = name_keyword_flags(F.col("key_name"), rules)
     d = shares.select(*FIELD_KEYS, "key_name", "email_ratio", "phone_ratio", "vote_ratio",
                       *[c.alias(k) for k, c in kw.items()])

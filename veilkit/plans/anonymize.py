@@ -55,7 +55,7 @@ class Anonymizer:
 
     def __init__(self, spark: SparkSession, tables: dict[str, DataFrame], spec: DatasetSpec,
                  secret, rules: Rules = DEFAULT_RULES, document_tables=DOCUMENT_TABLES,
-                 policy: DataFrame | None = None):
+                 policy: DataFrame | None = None, entity_vote=None):
         self.spark = spark
         self.tables = tables
         self.spec = spec
@@ -64,6 +64,7 @@ class Anonymizer:
         self.scrubber = TextScrubber(self.faker, rules)
         self.document_tables = tuple(t for t in document_tables if t in tables)
         self.policy = policy
+        self.entity_vote = entity_vote
         self._detection = None
         self._plan = None
         self._dictionary = None
@@ -92,7 +93,7 @@ class Anonymizer:
     def detection(self) -> DataFrame:
         """Detection of every flat column and nested leaf (one row per field with a value)."""
         if self._detection is None:
-            self._detection = det.detect(self.samples(), self.rules)
+            self._detection = det.detect(self.samples(), self.rules, self.entity_vote)
         return self._detection
 
     def plan(self) -> list[Target]:
