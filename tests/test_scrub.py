@@ -157,3 +157,29 @@ def test_scrub_text_bruteforce(spark, sf001):
 def test_scrub_text_bruteforce_odd_rows(spark, odd):
     check_job(spark, odd, jobs.scrub_text, lambda a: [bf.email_finder, bf.phone_finder,
                                                        bf.known_finder(_names(a)), bf.new_name_finder])
+
+
+def test_top_new_name_candidates_bruteforce(spark, sf001):
+    from collections import Counter
+    a = jobs.anonymizer(spark, sf001)
+    names = _names(a)
+    known = set(names)
+    find_known = bf.known_finder(names)
+    counts = Counter()
+    for t in a.tables:
+        cols = a.text_columns(t)
+        if not cols:
+            continue
+        for row in a.tables[t].select(*cols).collect():
+            for text in row:
+                if text is None:
+                    continue
+                occ = [span[2] for _, _, span in find_known(text)]
+                for _, _, span in bf.new_name_finder(text):
+                    cand = span[1]
+                    if cand in known or any(cand in o for o in occ):
+                        continue
+                    counts[cand] += 1
+    ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:20]
+    got = [(r.candidate, r.occurrences) for r in jobs.top_new_name_candidates(spark, sf001).orderBy("rank").collect()]
+    assert got == ranked

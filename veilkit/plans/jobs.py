@@ -484,8 +484,9 @@ def residual_pii_audit(spark: SparkSession, root: str) -> DataFrame:
     """Cells of the anonymized output that still hold an original key or a known name."""
     a = anonymizer(spark, root)
     outs = anonymized_dataset(spark, root)
-    maps = mapping.pseudonym_mapping(a).select("pii_type", "original")
-    originals = maps.select(F.col("original").alias("value")).distinct()
+    maps = mapping.mapping_keys(a)
+    # both inputs feed three leak tests; keep them for the job (recomputed if lost)
+    originals = maps.select(F.col("original").alias("value")).distinct().persist()
     cells = []
     for t, out in outs.items():
         cols = sorted({p.split(".")[0].split("[]")[0] for p in a.targets(t)} | set(a.text_columns(t)))
@@ -494,7 +495,7 @@ def residual_pii_audit(spark: SparkSession, root: str) -> DataFrame:
             v = field_values(outs, flds).select("table_name", F.col("column_name").alias("path"), "value")
             top = F.regexp_extract(F.col("path"), r"^[^.\[]+", 0)
             cells.append(v.select("table_name", top.alias("column_name"), "value"))
-    cells = union_all(cells)
+    cells = union_all(cells).persist()
     trimmed = F.regexp_replace(F.col("value"), r"(?U)^\s+|\s+$", "")
     exact = cells.select("table_name", "column_name", "value", trimmed.alias("_k"))
     equal_hits = exact.join(originals.withColumnRenamed("value", "_k"), "_k", "left_semi").select(
@@ -516,8 +517,12 @@ def residual_pii_audit(spark: SparkSession, root: str) -> DataFrame:
         sorted({(t, p.split(".")[0].split("[]")[0]) for t in a.tables for p in a.targets(t)}
                | {(t, c) for t in a.tables for c in a.text_columns(t)}),
         "table_name string, column_name string")
-    return cols.join(counts, ["table_name", "column_name"], "left").select(
+    result = cols.join(counts, ["table_name", "column_name"], "left").select(
         "table_name", "column_name", F.coalesce(F.col("leaked_cells"), F.lit(0)).cast("bigint").alias("leaked_cells"))
+    rows = result.collect()
+    cells.unpersist()
+    originals.unpersist()
+    return spark.createDataFrame(rows, result.schema)
 
 
 def cross_table_links_check(spark: SparkSession, root: str) -> DataFrame:
