@@ -147,3 +147,20 @@ def test_validate_matches_sql(spark, sf001):
         n, = con.execute(f"SELECT count(*) FROM {r.table_name}").fetchone()
         d, = con.execute(f"SELECT count(*) FROM (SELECT DISTINCT * FROM {r.table_name})").fetchone()
         assert (r.rows, r.repeated_rows) == (n, n - d)
+
+
+def test_rewrite_does_not_depend_on_partitioning(spark, sf001):
+    a = jobs.anonymizer(spark, sf001)
+    base = a.tables["support_tickets"]
+    first = multiset(a.rewrite("support_tickets", df=base))
+    again = multiset(a.rewrite("support_tickets", df=base.repartition(3, "status")))
+    assert first == again
+
+
+def test_same_value_same_fake_across_tables(spark, sf001):
+    a = jobs.anonymizer(spark, sf001)
+    cust = a.tables["customers"].select(F.col("customer_name").alias("v"), a.faker.name(F.col("customer_name")).alias("f"))
+    cont = a.tables["contacts"].select(F.col("pessoa").alias("v"), a.faker.name(F.col("pessoa")).alias("f"))
+    joined = cust.join(cont, "v").where(~F.col("v").rlike(r"(?U)^\s*$"))
+    assert joined.count() > 0
+    assert joined.where(cust.f != cont.f).count() == 0
