@@ -164,3 +164,20 @@ def test_same_value_same_fake_across_tables(spark, sf001):
     joined = cust.join(cont, "v").where(~F.col("v").rlike(r"(?U)^\s*$"))
     assert joined.count() > 0
     assert joined.where(cust.f != cont.f).count() == 0
+
+
+def test_stopped_run_resumes_without_rewriting(spark, sf001):
+    import os
+    from veilkit.session import fresh_dir
+    a = jobs.anonymizer(spark, sf001)
+    target = fresh_dir(spark, "resume")
+    a.run(target, only=["customers"])
+    local = target.replace("file:", "")
+    before = {f: os.path.getmtime(os.path.join(local, "customers", f)) for f in os.listdir(os.path.join(local, "customers"))}
+    resumed = sorted(map(tuple, a.run(target).collect()), key=str)
+    after = {f: os.path.getmtime(os.path.join(local, "customers", f)) for f in os.listdir(os.path.join(local, "customers"))}
+    assert before == after
+    whole = sorted(map(tuple, a.run(fresh_dir(spark, "whole")).collect()), key=str)
+    assert resumed == whole
+    for t in a.tables:
+        assert os.path.exists(os.path.join(local, t, "_SUCCESS"))

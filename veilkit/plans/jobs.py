@@ -568,13 +568,13 @@ def validate_raw_tables(spark: SparkSession, root: str) -> DataFrame:
     for name, ddl in documented.items():
         if name not in found:
             continue
-        expected = T._parse_datatype_string(ddl)
+        expected = T.DataType.fromDDL(ddl)
         frames.append(reports.validate_table(name, spark.read.parquet(found[name]), expected))
     return union_all(frames)
 
 
 def _checked(df: DataFrame, table: str) -> DataFrame:
-    expected = T._parse_datatype_string(APP_SCHEMAS[table])
+    expected = T.DataType.fromDDL(APP_SCHEMAS[table])
     got = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
     want = [(f.name, f.dataType.simpleString()) for f in expected.fields]
     if got != want:
