@@ -183,3 +183,16 @@ def test_top_new_name_candidates_bruteforce(spark, sf001):
     ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:20]
     got = [(r.candidate, r.occurrences) for r in jobs.top_new_name_candidates(spark, sf001).orderBy("rank").collect()]
     assert got == ranked
+
+
+def test_first_word_filter_changes_nothing(spark, sf001):
+    from dataclasses import replace
+
+    from helpers import rows_of
+    from veilkit.config import DEFAULT_RULES
+    from veilkit.sources.catalog import APP_DATASET
+    tables = jobs.tables_of(spark, sf001)
+    plain = Anonymizer(spark, tables, APP_DATASET, "s")
+    filtered = Anonymizer(spark, tables, APP_DATASET, "s", replace(DEFAULT_RULES, first_word_filter_above=0))
+    assert plain.first_words() is None and filtered.first_words() is not None
+    assert rows_of(plain.rewrite("support_tickets")) == rows_of(filtered.rewrite("support_tickets"))

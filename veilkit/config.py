@@ -7,7 +7,7 @@ being scattered through code.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Email pattern used for column content tests and free-text scrubbing.
 EMAIL_PATTERN = r"\b[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Z|a-z]{2,}\b"
@@ -98,9 +98,13 @@ class Rules:
     name_max_words: int = 5
     min_phone_digits: int = 8
     long_text_chars: int = 100
+    # Above this many known names, candidate word runs are first filtered by
+    # the names' first words, broadcast when there are at most
+    # ``first_word_broadcast_limit`` of them.
+    first_word_filter_above: int = 500_000
+    first_word_broadcast_limit: int = 2_000_000
     locale: str = "pt_PT"
     sample_seed: int = 17
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
 
 DEFAULT_RULES = Rules()

@@ -114,16 +114,29 @@ def name_core(name: Column) -> Column:
 
 
 def prepare_dictionary(dictionary: DataFrame) -> DataFrame:
-    """(name, core, core_words) for the candidate join; ``dictionary`` has a ``name`` column."""
+    """(name, core, core_words, first_word) for the candidate join; ``dictionary`` has a ``name`` column."""
     core = name_core(F.col("name"))
     return (dictionary.select("name").withColumn("core", core)
             .withColumn("core_words", F.size(F.regexp_extract_all(F.col("core"), F.lit(ALNUM_RUN), F.lit(0))))
-            .where(F.col("core_words") > 0))
+            .where(F.col("core_words") > 0)
+            .withColumn("first_word", F.regexp_extract(F.col("core"), ALNUM_RUN, 0)))
+
+
+def dictionary_stats(prepared: DataFrame) -> tuple[list[int], int, int]:
+    """(distinct word counts, names, distinct first words), from one small aggregate.
+
+    The word counts are a short list (one entry per name length in words);
+    the two counts decide whether the first-word filter can be broadcast.
+    """
+    r = prepared.agg(F.sort_array(F.collect_set("core_words")).alias("lengths"),
+                     F.count(F.lit(1)).alias("names"),
+                     F.count_distinct("first_word").alias("first_words")).first()
+    return list(r.lengths or []), int(r.names), int(r.first_words)
 
 
 def word_run_lengths(prepared: DataFrame) -> list[int]:
     """Distinct word counts of dictionary names; a short list collected to the driver."""
-    return sorted(r[0] for r in prepared.select("core_words").distinct().collect())
+    return dictionary_stats(prepared)[0]
 
 
 def run_pattern(words: int) -> str:
@@ -189,7 +202,7 @@ TEXT_KEY_COLS = ["_tk1", "_tk2"]
 
 def with_known_name_hits(df: DataFrame, text_cols: list[str], scrubber: TextScrubber,
                          prepared_dictionary: DataFrame, lengths: list[int],
-                         masked: bool = True) -> DataFrame:
+                         masked: bool = True, first_words: DataFrame | None = None) -> DataFrame:
     """Add a ``_hits`` regex column (null when no known name occurs) to ``df``.
 
     Rows are keyed by a hash of their text columns, so repeated texts share one
@@ -207,15 +220,26 @@ def with_known_name_hits(df: DataFrame, text_cols: list[str], scrubber: TextScru
     for f in frames[1:]:
         texts = texts.unionByName(f)
     texts = spread(texts)
-    names = known_name_names(texts, TEXT_KEY_COLS, "_t", prepared_dictionary, lengths)
+    names = known_name_names(texts, TEXT_KEY_COLS, "_t", prepared_dictionary, lengths, first_words)
     hits = names.groupBy(*TEXT_KEY_COLS).agg(hits_regex(F.collect_set("name")).alias("_hits"))
     return keyed.join(hits, TEXT_KEY_COLS, "left")
 
 
 def known_name_names(texts: DataFrame, key_cols: list[str], text_col: str,
-                     prepared_dictionary: DataFrame, lengths: list[int]) -> DataFrame:
-    """(key..., name) for every dictionary name whose core occurs in the text."""
+                     prepared_dictionary: DataFrame, lengths: list[int],
+                     first_words: DataFrame | None = None) -> DataFrame:
+    """(key..., name) for every dictionary name whose core occurs in the text.
+
+    With ``first_words`` (the distinct first words of the names, of a checked
+    size), candidates whose first word starts no name are dropped by a
+    broadcast semi-join in the same stage, so only plausible runs reach the
+    exchange of a dictionary too large to broadcast.
+    """
     cands = candidates(texts, key_cols, text_col, lengths)
+    if first_words is not None:
+        cands = (cands.withColumn("first_word", F.regexp_extract(F.col("candidate"), ALNUM_RUN, 0))
+                 .join(F.broadcast(first_words.select("first_word")), "first_word", "left_semi")
+                 .drop("first_word"))
     return (cands.join(prepared_dictionary.select(F.col("core").alias("candidate"), "name"), "candidate")
             .select(*key_cols, "name").distinct())
 

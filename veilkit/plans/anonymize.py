@@ -34,7 +34,7 @@ from veilkit.operators import detection as det
 from veilkit.operators.fields import INTEGER_TYPES, column_fields, field_values, leaf_fields, spread
 from veilkit.operators.nested import leaf_count, rewrite
 from veilkit.operators.sampling import sample_values
-from veilkit.operators.scrub import TextScrubber, prepare_dictionary, with_known_name_hits, word_run_lengths
+from veilkit.operators.scrub import TextScrubber, dictionary_stats, prepare_dictionary, with_known_name_hits
 from veilkit.plans.writer import assert_not_source, is_complete, read_small_text, write_small_text, write_table
 from veilkit.sources.catalog import DOCUMENT_TABLES, DatasetSpec
 
@@ -69,6 +69,7 @@ class Anonymizer:
         self._plan = None
         self._dictionary = None
         self._lengths = None
+        self._first_words = None
 
     # -- fields, samples, detection -------------------------------------------------
     def flat_tables(self) -> list[str]:
@@ -145,9 +146,17 @@ class Anonymizer:
     def prepared_dictionary(self) -> DataFrame:
         if self._dictionary is None:
             self._dictionary = prepare_dictionary(self.dictionary().select("name")).persist()
-            self._lengths = word_run_lengths(self._dictionary)
+            self._lengths, names, firsts = dictionary_stats(self._dictionary)
+            use_filter = (names > self.rules.first_word_filter_above
+                          and firsts <= self.rules.first_word_broadcast_limit)
+            self._first_words = (self._dictionary.select("first_word").distinct() if use_filter else None)
         return self._dictionary
 
+    def first_words(self) -> DataFrame | None:
+        """Distinct first words of known names when the candidate filter is worth it, else None."""
+        self.prepared_dictionary()
+        return self._first_words
+
     def run_lengths(self) -> list[int]:
         self.prepared_dictionary()
         return self._lengths
@@ -188,7 +197,8 @@ class Anonymizer:
             lengths = self.run_lengths()
             if lengths:
                 # the join's exchange spreads the rows; only the candidate side needs spreading
-                df = with_known_name_hits(df, scrub_cols, self.scrubber, self.prepared_dictionary(), lengths)
+                df = with_known_name_hits(df, scrub_cols, self.scrubber, self.prepared_dictionary(), lengths,
+                                          first_words=self.first_words())
                 hits = F.col("_hits")
             else:
                 df = spread(df)

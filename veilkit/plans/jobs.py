@@ -244,7 +244,8 @@ def scrub_new_names(spark: SparkSession, root: str) -> DataFrame:
 
 def _tickets_with_hits(a: Anonymizer, masked: bool) -> DataFrame:
     return with_known_name_hits(a.tables["support_tickets"], ["description"], a.scrubber,
-                                a.prepared_dictionary(), a.run_lengths(), masked=masked)
+                                a.prepared_dictionary(), a.run_lengths(), masked=masked,
+                                first_words=a.first_words())
 
 
 def scrub_known_names(spark: SparkSession, root: str) -> DataFrame:
@@ -265,7 +266,7 @@ def scrub_text(spark: SparkSession, root: str) -> DataFrame:
 def _text_cells_with_hits(a: Anonymizer) -> DataFrame:
     cells = reports.text_cells(a.tables, text_columns_of(a))
     return with_known_name_hits(cells, ["text"], a.scrubber, a.prepared_dictionary(), a.run_lengths(),
-                                masked=False)
+                                masked=False, first_words=a.first_words())
 
 
 def known_name_mentions(spark: SparkSession, root: str) -> DataFrame:
@@ -506,7 +507,8 @@ def residual_pii_audit(spark: SparkSession, root: str) -> DataFrame:
         .join(originals.withColumnRenamed("value", "_k"), "_k", "left_semi")
         .select("table_name", "column_name", "value"))
     named = with_known_name_hits(cells.select("table_name", "column_name", "value").distinct(), ["value"],
-                                 a.scrubber, a.prepared_dictionary(), a.run_lengths(), masked=False)
+                                 a.scrubber, a.prepared_dictionary(), a.run_lengths(), masked=False,
+                                 first_words=a.first_words())
     name_hits = named.where(F.col("_hits").isNotNull()).where(
         F.size(F.regexp_extract_all(F.col("value"), F.col("_hits"), F.lit(0))) > 0).select(
         "table_name", "column_name", "value")

@@ -72,7 +72,8 @@ def scrub_descriptions_stream(spark: SparkSession, a: Anonymizer, source: str, t
     def scrub(batch):
         c = F.col("description")
         if lengths:
-            batch = with_known_name_hits(batch, ["description"], a.scrubber, dictionary, lengths)
+            batch = with_known_name_hits(batch, ["description"], a.scrubber, dictionary, lengths,
+                                         first_words=a.first_words())
             hits = F.col("_hits")
         else:
             hits = None
