@@ -50,11 +50,18 @@ class Faker:
         self._given = given
         self._surnames = surnames
         self.min_phone_digits = min_phone_digits
+        self._arrays = None
+
+    def _word_arrays(self):
+        """Given names, surnames and domains as array Columns, built once and reused."""
+        if self._arrays is None:
+            self._arrays = (_word_array(self._given), _word_array(self._surnames),
+                            _word_array(FAKE_EMAIL_DOMAINS))
+        return self._arrays
 
     # -- names ---------------------------------------------------------------
     def _name_variant(self, h: Column, offset: int) -> Column:
-        g = _word_array(self._given)
-        s = _word_array(self._surnames)
+        g, s, _ = self._word_arrays()
         ng, ns = len(self._given), len(self._surnames)
         u0, u1, u2, u3 = (_u32(h, offset + 1 + 8 * i) for i in range(4))
         first = _pick(g, ng, u0)
@@ -75,11 +82,9 @@ class Faker:
 
     # -- emails --------------------------------------------------------------
     def _email_variant(self, h: Column, hex_start: int) -> Column:
-        g = _word_array(self._given)
-        s = _word_array(self._surnames)
+        g, s, domains = self._word_arrays()
         ng, ns = len(self._given), len(self._surnames)
         u0, u1 = _u32(h, 1), _u32(h, 9)
-        domains = _word_array(FAKE_EMAIL_DOMAINS)
         person = F.concat(_pick(g, ng, u0), F.lit("."), _pick(s, ns, u1))
         local = F.lower(F.translate(person, ACCENTED, ASCII_FOLD))
         domain = _pick(domains, len(FAKE_EMAIL_DOMAINS), F.floor(u1 / ns))

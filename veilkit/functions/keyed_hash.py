@@ -27,11 +27,19 @@ class Secret:
         raw = raw.ljust(_BLOCK, b"\0")
         self.inner_pad = bytes(b ^ 0x36 for b in raw)
         self.outer_pad = bytes(b ^ 0x5C for b in raw)
+        self._pads = None
+
+    def _pad_literals(self):
+        # built once: Column literals are reusable and each costs a gateway call
+        if self._pads is None:
+            self._pads = (F.lit(self.inner_pad), F.lit(self.outer_pad))
+        return self._pads
 
     def hmac_hex(self, message: Column) -> Column:
         """Lower-case hex HMAC-SHA-256 of a string Column (UTF-8 encoded)."""
-        inner = F.sha2(F.concat(F.lit(self.inner_pad), F.encode(message, "UTF-8")), 256)
-        return F.sha2(F.concat(F.lit(self.outer_pad), F.unhex(inner)), 256)
+        inner_pad, outer_pad = self._pad_literals()
+        inner = F.sha2(F.concat(inner_pad, F.encode(message, "UTF-8")), 256)
+        return F.sha2(F.concat(outer_pad, F.unhex(inner)), 256)
 
     def digest(self, kind: str, value: Column, salt: Column | None = None) -> Column:
         """Keyed digest of a value, separated by kind so kinds never share fakes.
