@@ -1,4 +1,4 @@
-"""Free-text scrubbing: reference cases, and a brute-force check over whole tables."""
+"""Free-text scrubbing: hand-written cases, and a brute-force check over whole tables."""
 
 import pytest
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Reference SQL, one ``sql/<job>.sql`` file per job, stating what the job returns.
+"""Expected-result SQL, one ``sql/<job>.sql`` file per job, stating what the job returns.
 
 The statements are written for DuckDB over the same Parquet tables registered
 as views under their table names; they are used to check the Spark jobs.
