@@ -1,0 +1 @@
+"""Column expressions: keyed hashes, consistent fakes and text helpers."""

@@ -1,0 +1 @@
+"""DataFrame jobs over fields: sampling, detection, scrubbing, mappings and reports."""

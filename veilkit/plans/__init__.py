@@ -1,0 +1 @@
+"""Whole-dataset plans: anonymization, writers, upserts and ready-made jobs."""

@@ -1,0 +1 @@
+"""Where tables come from: Parquet folders and JDBC databases."""

@@ -1,0 +1 @@
+"""Anonymization of rows as they arrive, with Structured Streaming."""
