@@ -14,9 +14,11 @@ def multiset(df):
 
 
 @pytest.mark.parametrize("table", ["order_docs", "team_docs"])
-def test_documents_keep_their_shape(spark, sf001, table):
-    orig = jobs.tables_of(spark, sf001, [table])[table]
-    out = getattr(jobs, f"anonymize_{table}")(spark, sf001)
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_documents_keep_their_shape(spark, request, scale, table):
+    root = request.getfixturevalue(scale)
+    orig = jobs.tables_of(spark, root, [table])[table]
+    out = getattr(jobs, f"anonymize_{table}")(spark, root)
     assert out.schema.simpleString() == orig.schema.simpleString()
     assert out.count() == orig.count()
     if table == "team_docs":
