@@ -183,3 +183,26 @@ def test_stopped_run_resumes_without_rewriting(spark, sf001):
     assert resumed == whole
     for t in a.tables:
         assert os.path.exists(os.path.join(local, t, "_SUCCESS"))
+
+
+def test_custom_dataset_run(spark):
+    from veilkit.plans.anonymize import Anonymizer
+    from veilkit.session import fresh_dir
+    from veilkit.sources.catalog import DatasetSpec
+    # made-up people and notes for the test
+    users = spark.createDataFrame([(1, "João Silva", "joao@empresa.pt"), (2, "Maria Santos", None)],
+                                  "id int, full_name string, email string")
+    notes = spark.createDataFrame([(1, "Falei com João Silva ontem sobre o contrato da loja."), (2, None)],
+                                  "id int, body string")
+    tables = {"users": users, "notes": notes}
+    spec = DatasetSpec(schemas={t: df.schema.simpleString() for t, df in tables.items()},
+                       free_text={"notes": ("body",)})
+    target = fresh_dir(spark, "custom")
+    report = {(r.table_name, r.column_name, r["pass"]): r.cells
+              for r in Anonymizer(spark, tables, spec, "s", document_tables=()).run(target).collect()}
+    assert report[("users", "full_name", "structured")] == 2
+    assert report[("users", "email", "structured")] == 1
+    assert report[("notes", "body", "free_text")] == 1
+    out_users = {r.id: r.full_name for r in spark.read.parquet(f"{target}/users").collect()}
+    body = spark.read.parquet(f"{target}/notes").where("id = 1").first().body
+    assert body == f"Falei com {out_users[1]} ontem sobre o contrato da loja."
