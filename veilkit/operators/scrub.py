@@ -134,11 +134,6 @@ def dictionary_stats(prepared: DataFrame) -> tuple[list[int], int, int]:
     return list(r.lengths or []), int(r.names), int(r.first_words)
 
 
-def word_run_lengths(prepared: DataFrame) -> list[int]:
-    """Distinct word counts of dictionary names; a short list collected to the driver."""
-    return dictionary_stats(prepared)[0]
-
-
 def run_pattern(words: int) -> str:
     """Regex whose group 1 is the run of ``words`` words starting at each word start.
 
@@ -174,23 +169,6 @@ def hits_regex(names: Column) -> Column:
     return F.concat(F.lit(NOT_ALNUM_BEFORE + "(?:"), alt, F.lit(")" + NOT_ALNUM_AFTER))
 
 
-def known_name_hits(texts: DataFrame, key_cols: list[str], text_col: str,
-                    prepared_dictionary: DataFrame, lengths: list[int]) -> DataFrame:
-    """(key..., hits) for rows whose text contains a dictionary name; hits is a regex.
-
-    The join is an ordinary equi-join: adaptive execution broadcasts the
-    dictionary when it is small and falls back to a sort-merge join (with skew
-    splitting for a very frequent name) when it is not.
-    """
-    if not lengths:
-        return texts.sparkSession.createDataFrame([], texts.select(*key_cols).schema).withColumn(
-            "hits", F.lit(None).cast("string"))
-    cands = candidates(texts, key_cols, text_col, lengths)
-    matched = (cands.join(prepared_dictionary.select(F.col("core").alias("candidate"), "name"), "candidate")
-               .select(*key_cols, "name").distinct())
-    return matched.groupBy(*key_cols).agg(hits_regex(F.collect_set("name")).alias("hits"))
-
-
 def text_key(cols: list[str]) -> list[Column]:
     """A 96-bit content key of a row's text columns (equal texts share hits)."""
     cs = [F.col(c) for c in cols]
