@@ -282,7 +282,7 @@ class Anonymizer:
             exprs.append((t.path, t.pii_type, e))
         return exprs
 
-    def run(self, target: str, only=None, passes: str = "both", parallel_tables: int = 4) -> DataFrame:
+    def run(self, target: str, only=None, passes: str = "both", parallel_tables: int = 8) -> DataFrame:
         """Rewrite and write every table under ``target``; return the change report.
 
         Tables are submitted from a few driver threads, so the planning of one
