@@ -190,14 +190,15 @@ def with_known_name_hits(df: DataFrame, text_cols: list[str], scrubber: TextScru
     keyed = df.select("*", *text_key(text_cols))
     if not lengths:
         return keyed.withColumn("_hits", F.lit(None).cast("string"))
+    # spread the raw texts first, so the regex work below runs on every core
+    raw = spread(keyed.select(*TEXT_KEY_COLS, *[F.col(c) for c in text_cols]))
     frames = []
     for c in text_cols:
         src = scrubber.masked_for_names(F.col(c)) if masked else F.col(c)
-        frames.append(keyed.select(*TEXT_KEY_COLS, src.alias("_t")).where(F.col("_t").isNotNull()))
+        frames.append(raw.select(*TEXT_KEY_COLS, src.alias("_t")).where(F.col("_t").isNotNull()))
     texts = frames[0]
     for f in frames[1:]:
         texts = texts.unionByName(f)
-    texts = spread(texts)
     names = known_name_names(texts, TEXT_KEY_COLS, "_t", prepared_dictionary, lengths, first_words)
     hits = names.groupBy(*TEXT_KEY_COLS).agg(hits_regex(F.collect_set("name")).alias("_hits"))
     return keyed.join(hits, TEXT_KEY_COLS, "left")
