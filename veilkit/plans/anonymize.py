@@ -70,20 +70,25 @@ class Anonymizer:
         self._dictionary = None
         self._lengths = None
         self._first_words = None
+        self._fields = {}
 
     # -- fields, samples, detection -------------------------------------------------
     def flat_tables(self) -> list[str]:
         return [t for t in self.tables if t not in self.document_tables]
 
     def fields(self, flat=True, nested=True):
-        out = []
-        if flat:
-            for t in self.flat_tables():
-                out.extend(column_fields(t, self.tables[t].schema))
-        if nested:
-            for t in self.document_tables:
-                out.extend(leaf_fields(t, self.tables[t].schema))
-        return out
+        """Flat columns and nested leaves (schemas are read once; they do not change)."""
+        key = (flat, nested)
+        if key not in self._fields:
+            out = []
+            if flat:
+                for t in self.flat_tables():
+                    out.extend(column_fields(t, self.tables[t].schema))
+            if nested:
+                for t in self.document_tables:
+                    out.extend(leaf_fields(t, self.tables[t].schema))
+            self._fields[key] = out
+        return list(self._fields[key])
 
     def values(self, flat=True, nested=True) -> DataFrame:
         return field_values(self.tables, self.fields(flat, nested))
