@@ -97,9 +97,14 @@ class Anonymizer:
         return sample_values(self.values(flat, nested), self.rules.sample_size, self.rules.sample_seed)
 
     def detection(self) -> DataFrame:
-        """Detection of every flat column and nested leaf (one row per field with a value)."""
+        """Detection of every flat column and nested leaf (one row per field with a value).
+
+        Computed once and kept as a small local table: it has one row per field,
+        so its size is bounded by the schemas, not by the data.
+        """
         if self._detection is None:
-            self._detection = det.detect(self.samples(), self.rules, self.entity_vote)
+            result = det.detect(self.samples(), self.rules, self.entity_vote)
+            self._detection = self.spark.createDataFrame(result.collect(), result.schema)
         return self._detection
 
     def plan(self) -> list[Target]:
