@@ -206,3 +206,26 @@ def test_custom_dataset_run(spark):
     out_users = {r.id: r.full_name for r in spark.read.parquet(f"{target}/users").collect()}
     body = spark.read.parquet(f"{target}/notes").where("id = 1").first().body
     assert body == f"Falei com {out_users[1]} ontem sobre o contrato da loja."
+
+
+def test_daily_mentions_flags_bruteforce(spark, sf001):
+    import bruteforce as bf
+    a = jobs.anonymizer(spark, sf001)
+    flags = {}
+    for r in a.tables["support_tickets"].select("id", "created_at", "description").collect():
+        if r.id is None or r.created_at is None:
+            continue
+        key = (r.created_at.date(), r.id)
+        t = r.description or ""
+        f = (bool(bf.EMAIL.search(t)), bool(bf.PHONE.search(t)), bool(bf.NAME_RUN.search(t)))
+        old = flags.get(key, (False, False, False))
+        flags[key] = tuple(x or y for x, y in zip(old, f))
+    want = {}
+    for (day, _), f in flags.items():
+        w = want.setdefault(day, [0, 0, 0, 0])
+        w[0] += 1
+        for i in range(3):
+            w[i + 1] += int(f[i])
+    got = {r.day: [r.tickets, r.with_email, r.with_phone, r.with_name_run]
+           for r in jobs.stream_daily_pii_mentions(spark, sf001).collect()}
+    assert got == want
