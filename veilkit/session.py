@@ -30,14 +30,24 @@ def secret_fingerprint(secret: str) -> str:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for intermediate tables: the path set in ``spark.checkpoint.dir``.
 
-    When the session has none (local runs and tests), a fresh folder is made
-    and registered as the checkpoint folder.
+    The path itself is used, not the subfolder Spark makes in it for each
+    application, so a later session finds what an earlier one finished. Without
+    that setting a fresh folder is made, but only where driver and executors
+    share one machine.
+
+    Raises:
+        ValueError: the setting is missing and the session runs on a cluster.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured and not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    current = configured or sc.getCheckpointDir()
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="veilkit-")
         sc.setCheckpointDir(current)
     return current.rstrip("/")
