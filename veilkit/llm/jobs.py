@@ -5,13 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilkit.llm import decontamination, near_duplicates, packing, quality, secrets
+from veilkit.llm import (decontamination, language, main_text, near_duplicates, packing, quality, resharding, secrets,
+                         text_versions, url_filter)
+
+URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+             ("net", "/es/", "block"), ("net", "/fr/", "block")]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page and its length in characters."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    return (pages.select("page_id", "url", main_text.main_text_column(F.col("html"), pages).alias("text"))
+            .withColumn("n_chars", F.length("text").cast("bigint")))
+
+
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place in a 2,048-token training sequence for every piece of every document."""
     return packing.pack_documents(_table(spark, folder, "documents").select("doc_id", "text"))
@@ -42,3 +53,34 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return (secrets.with_findings(docs).select("doc_id", F.explode("findings").alias("f"))
             .select("doc_id", "f.start", "f.length", F.sha2("f.value", 256).alias("value_sha256"), "f.score",
                     (F.col("f.score") >= 0.5).alias("is_secret")))
+
+
+def reshard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and slot of every document after moving from the table's files to 16 shards of equal size."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", F.col("_metadata.file_name").alias("file"))
+    placed, _ = resharding.reshard(docs, F.col("file"), shards=16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on the address of every page: that of the longest fitting rule, else the classifier's."""
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def fingerprint_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and its edited version, and how alike they and the next document are."""
+    return text_versions.compare_versions(_table(spark, folder, "documents"))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of them.
+
+    Documents whose id has remainder 2 under crc32 modulo 4 are held out.
+    """
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = language.learn_languages(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.predict_language(F.col("text"), model, docs).alias("p"))
+    return found.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score")
