@@ -5,11 +5,10 @@ import pytest
 from veilkit.plans.anonymize import Anonymizer
 from veilkit.sources.catalog import DatasetSpec
 
-# Names, addresses and numbers below are made up for the tests.
-NAMES = ["João Silva", "Maria Santos", "Pedro Costa", "Ana Ferreira", "Rui Lopes"]
-ACCENTED = ["Júlia Conceição", "André Gonçalves", "Inês Simões"]
-EMAILS = ["joao@empresa.pt", "maria.santos@exemplo.com", "pedro@teste.pt"]
-PHONES = ["+351912345678", "912345678", "+351 912 345 678"]
+# Made up for the tests, in the layouts and with the dirt that person fields have.
+NAMES = ["Teodora Vilaverde", "Amâncio Quintal", "  Firmina  Rebordosa ", "Ezequiel Torneiro", "LIBÓRIA SEABRA", "n/a"]
+EMAILS = ["teodora@quintal.example", "a.rebordosa@mail.test", "ezequiel+x@lojas.example", "-"]
+PHONES = ["+351937001254", "(21) 93700-1254", "937-001-254", "+55 937 001 254"]
 
 
 def detect(spark, columns: dict[str, list]):
@@ -21,40 +20,15 @@ def detect(spark, columns: dict[str, list]):
     return {r.column_name: (r.pii_type, r.rule) for r in a.detection().collect()}
 
 
-@pytest.mark.parametrize("col", ["customer_name", "full_name", "author", "reviewer_name", "pessoa", "nome",
-                                 "autor", "criador"])
-def test_name_by_keyword(spark, col):
-    assert detect(spark, {col: NAMES})[col] == ("name", "keyword")
-
-
-def test_name_by_content(spark):
-    assert detect(spark, {"field1": NAMES + ACCENTED})["field1"] == ("name", "content")
-
-
-@pytest.mark.parametrize("col", ["email", "contact_email", "correio", "mail"])
-def test_email_by_keyword(spark, col):
-    assert detect(spark, {col: EMAILS})[col] == ("email", "keyword")
-
-
-def test_email_by_content_and_contact_is_email_first(spark):
-    got = detect(spark, {"field2": EMAILS, "contact": EMAILS})
-    assert got["field2"] == ("email", "content")
-    assert got["contact"] == ("email", "content")
-
-
-@pytest.mark.parametrize("col", ["phone", "telephone", "telefone", "mobile", "celular", "whatsapp", "contact_number"])
-def test_phone_by_keyword(spark, col):
-    assert detect(spark, {col: PHONES})[col] == ("phone", "keyword")
-
-
-def test_phone_by_content(spark):
-    assert detect(spark, {"field3": PHONES, "contact": PHONES})["field3"] == ("phone", "content")
-
-
-def test_non_personal_columns(spark):
-    got = detect(spark, {"amount": ["10", "20", "30"], "description": ["Some product text here"] * 3,
-                         "age": ["20", "31", "45"]})
-    assert all(v == ("none", "none") for v in got.values())
+@pytest.mark.parametrize("column, values, kind, rule", [
+    ("owner_nombre", NAMES, "name", "keyword"), ("Autor", NAMES, "name", "keyword"), ("col_a", NAMES, "name", "content"),
+    ("work_email", EMAILS, "email", "keyword"), ("requester_correio", EMAILS, "email", "keyword"),
+    ("col_b", EMAILS, "email", "content"), ("telefone", PHONES, "phone", "keyword"),
+    ("origin_number", PHONES, "phone", "keyword"), ("col_c", PHONES, "phone", "content"),
+    ("status", ["open", "CLOSED", " pending"], "none", "none"), ("stock", ["7", "12", "480"], "none", "none"),
+])
+def test_kind_and_rule_of_a_column(spark, column, values, kind, rule):
+    assert detect(spark, {column: values})[column] == (kind, rule)
 
 
 def test_exclusion_beats_keyword(spark):

@@ -1,5 +1,7 @@
 """Free-text scrubbing: hand-written cases, and a brute-force check over whole tables."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,77 +11,45 @@ from veilkit.plans.anonymize import Anonymizer
 from veilkit.sources.catalog import DatasetSpec
 
 # People, addresses and phone numbers in these texts are made up for the tests.
+# Texts made up from the rules: each holds its spans between marks, and everything outside the marks must stay.
 CASES = {
-    "sentence": "O cliente João Silva falou com Maria Santos ontem.",
-    "byline": "Article by João Silva, reviewed by Ana Costa (ana.costa@empresa.pt).",
-    "phones": "Ligue para +351912345678 ou 912345678 hoje.",
-    "call": "Call Pedro Costa at 912 345 678 or pedro@teste.pt.",
-    "contact": "Contact Maria Santos at maria@exemplo.com or +351 912 345 678.",
-    "multiline": "Telefone: 912-345-678\nMóvel: +351-912-345-678\nFim",
-    "glued": "ver 912345678@x.pt agora",
+    "known_lower_case": "pedido de «teodora vilaverde», urgente",
+    "known_repeated": "«Amâncio»\t«Amâncio» e Amânciozinho",
+    "new_after_stop_word": "Regards «Firmina Rebordosa» 🙂",
+    "email_with_digits": "escreva para «937001254@lojas.example»!",
+    "phone_layouts": "tel «+351937001254» / «937-001-254»\nfim",
+    "order_number": "encomenda nr. 17 de 2024 sem contacto",
 }
 
 
 @pytest.fixture(scope="module")
-def scrubbed(spark):
-    names = spark.createDataFrame([("João Silva",), ("Maria Santos",), ("Maria",)], "customer_name string")
-    a = Anonymizer(spark, {"people": names}, DatasetSpec(schemas={"people": ""}), "s", document_tables=())
-    df = spark.createDataFrame(list(CASES.items()), "case string, text string")
-    from veilkit.operators.scrub import with_known_name_hits
-    hits = with_known_name_hits(df, ["text"], a.scrubber, a.prepared_dictionary(), a.run_lengths())
-    out = hits.select("case", a.scrubber.scrub(F.col("text"), F.col("_hits")).alias("out")).collect()
-    return {r.case: r.out for r in out}
-
-
-def test_names_replaced_context_kept(scrubbed):
-    out = scrubbed["sentence"]
-    assert "João Silva" not in out and "Maria Santos" not in out
-    assert out.startswith("O cliente ") and " falou com " in out and out.endswith(" ontem.")
-
-
-def test_byline(scrubbed):
-    out = scrubbed["byline"]
-    assert out.startswith("Article by ") and ", reviewed by " in out
-    assert "João Silva" not in out and "Ana Costa" not in out and "ana.costa@empresa.pt" not in out
-
-
-def test_phones_in_text(scrubbed):
-    out = scrubbed["phones"]
-    assert "912345678" not in out and out.startswith("Ligue para +") and out.endswith(" hoje.")
+def known(spark):
+    names = spark.createDataFrame([("Teodora Vilaverde",), ("Amâncio",), ("Teodora",), ("teodora vilaverde",)],
+                                  "customer_name string")
+    return Anonymizer(spark, {"people": names}, DatasetSpec(schemas={"people": ""}), "s", document_tables=())
 
 
-def test_call_keeps_stop_word(scrubbed):
-    out = scrubbed["call"]
-    assert out.startswith("Call ") and "Pedro Costa" not in out and "912 345 678" not in out
-    assert "pedro@teste.pt" not in out
-
-
-def test_contact_prefix_kept_and_name_replaced(scrubbed):
-    out = scrubbed["contact"]
-    assert out.startswith("Contact ") and "Maria Santos" not in out and "maria@exemplo.com" not in out
-
-
-def test_multiline_labels_kept(scrubbed):
-    out = scrubbed["multiline"]
-    assert out.startswith("Telefone: ") and "\nMóvel: +" in out and out.endswith("\nFim")
-    assert "912-345-678" not in out
+def scrub_all(a, df):
+    from veilkit.operators.scrub import with_known_name_hits
+    hits = with_known_name_hits(df, ["text"], a.scrubber, a.prepared_dictionary(), a.run_lengths())
+    return hits.select("*", a.scrubber.scrub(F.col("text"), F.col("_hits")).alias("out"))
 
 
-def test_email_takes_priority_over_phone(scrubbed):
-    out = scrubbed["glued"]
-    assert "912345678@x.pt" not in out and out.startswith("ver ") and out.endswith(" agora")
-    assert "@" in out
+def test_only_marked_spans_change(spark, known):
+    rows = [(name, re.sub("[«»]", "", text)) for name, text in CASES.items()]
+    out = {r.case: r.out for r in scrub_all(known, spark.createDataFrame(rows, "case string, text string")).collect()}
+    for name, text in CASES.items():
+        parts = re.split("«.*?»", text)
+        shape = re.fullmatch("(.+?)".join(map(re.escape, parts)), out[name], re.S)
+        assert shape, (name, out[name])
+        assert not set(shape.groups()) & set(re.findall("«(.*?)»", text)), (name, out[name])
 
 
-def test_known_name_gets_column_fake(spark):
-    names = spark.createDataFrame([("João Silva",)], "customer_name string")
-    a = Anonymizer(spark, {"people": names}, DatasetSpec(schemas={"people": ""}), "s", document_tables=())
-    col_fake = names.select(a.faker.name(F.col("customer_name")).alias("f")).first().f
-    df = spark.createDataFrame([("Falei com João Silva.",)], "text string")
-    from veilkit.operators.scrub import with_known_name_hits
-    hits = with_known_name_hits(df, ["text"], a.scrubber, a.prepared_dictionary(), a.run_lengths())
-    out = hits.select(a.scrubber.scrub(F.col("text"), F.col("_hits")).alias("o")).first().o
-    assert out == f"Falei com {col_fake}."
+def test_known_name_gets_the_fake_of_its_column(spark, known):
+    fake = spark.createDataFrame([("Teodora Vilaverde",)], "n string").select(known.faker.name(F.col("n"))).first()[0]
+    rows = spark.createDataFrame([("Visto por Teodora Vilaverde.",), (None,), ("Visto por Teodora Vilaverde.",), (" ",)],
+                                 "text string")
+    assert [r.out for r in scrub_all(known, rows).orderBy("text").collect()] == [None, " "] + [f"Visto por {fake}."] * 2
 
 
 def test_null_and_blank_text_pass_through(spark):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from veilkit.config import EMAIL, NAME, PHONE
 from veilkit.functions.keyed_hash import as_secret
@@ -147,6 +148,26 @@ class Faker:
         """Trimmed-value rule: under the minimum digit count returns the trimmed value."""
         return F.when(digit_count(t) < self.min_phone_digits, t).otherwise(self.phone_for_key(t))
 
+    def integer_phone(self, c: Column, dtype: IntegralType) -> Column:
+        """Rule for numbers kept as integers: another number with as many digits that fits the type.
+
+        The fake is that of the number's decimal text where it fits, else a
+        number derived from it. Null, negative and short numbers stay.
+        """
+        most = {"tinyint": 2**7, "smallint": 2**15, "int": 2**31, "bigint": 2**63}[dtype.simpleString()] - 1
+        wide = "decimal(38,0)"
+        text = c.cast("string")
+        least = F.rpad(F.lit("1"), F.length(text), "0").cast(wide)
+        span = F.least(least * 10 - 1, F.lit(most).cast(wide)) - least + 1
+
+        def fit(drawn):
+            return F.when(drawn <= most, drawn).otherwise(let(
+                least + (drawn - least) % span,
+                lambda fitted: F.when(fitted == c, least + (fitted - least + 1) % span).otherwise(fitted)))
+
+        fake = let(self.phone_for_key(text).cast(wide), fit).cast(dtype)
+        return F.when((c < 0) | (F.length(text) < self.min_phone_digits), c).otherwise(fake)
+
     def phone(self, c: Column) -> Column:
         """Column rule: null or empty stays; short values are returned trimmed."""
         return F.when(c.isNull() | (c == ""), c).otherwise(let(strip_ws(c), self.phone_text))

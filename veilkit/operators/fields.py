@@ -51,7 +51,8 @@ def _member(get, name):
 
 
 def _elements(get):
-    return lambda c: F.flatten(F.transform(c, lambda x: get(x)))
+    # flatten gives null if any inner array is null, which would lose its siblings' values
+    return lambda c: F.flatten(F.filter(F.transform(c, lambda x: get(x)), lambda a: a.isNotNull()))
 
 
 def quote(name: str) -> str:
@@ -76,7 +77,7 @@ def _leaves(dtype, depth: int = 0):
         var = f"e{depth}"
         for suffix, leaf, get, sql in _leaves(dtype.elementType, depth + 1):
             out.append((f"[]{suffix}", leaf, _elements(get),
-                        "flatten(transform({}, " + var + " -> " + sql.replace("{}", var) + "))"))
+                        "flatten(filter(transform({}, " + var + " -> " + sql.replace("{}", var) + "), a -> a IS NOT NULL))"))
     return out
 
 
@@ -143,9 +144,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
     A small file stored as a single row group is read by one task; regex-heavy
     rewriting of it would then run on one core. Large inputs already have more
-    partitions than cores and are left alone (no shuffle is added).
+    partitions than cores and are left alone (no shuffle is added). The number
+    of files read decides, which needs no job.
     """
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
+    if len(df.inputFiles()) < want:
         return df.repartition(want)
     return df

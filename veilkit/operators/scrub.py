@@ -23,15 +23,11 @@ from pyspark.sql import functions as F
 from veilkit.config import DEFAULT_RULES, Rules
 from veilkit.functions.fakes import Faker
 from veilkit.functions.text import is_blank, let, regex_quote, splice, strip_ws, words
-from veilkit.operators.fields import spread
 
 ALNUM_RUN = r"[\p{L}\p{N}]+"
 # A dictionary name matched only as a whole word: no letter or digit on either side.
 NOT_ALNUM_BEFORE = r"(?<![\p{L}\p{N}])"
 NOT_ALNUM_AFTER = r"(?![\p{L}\p{N}])"
-# Placeholder that stands for an already replaced span; it is neither a letter,
-# a digit nor white space, so no later rule can match across or into it.
-SPAN_MARK = "\ue000"
 
 
 class TextScrubber:
@@ -98,13 +94,6 @@ class TextScrubber:
         body = self.emails(text, lambda g: self.phones(g, inner3))
         return self.guarded(text, body)
 
-    def masked_for_names(self, text: Column) -> Column:
-        """Text with email and phone spans replaced by a placeholder, for finding known names."""
-        def mark(_m):
-            return F.lit(SPAN_MARK)
-        return splice(text, self.rules.email_pattern, mark,
-                      lambda g: splice(g, self.rules.phone_pattern, mark))
-
 
 # -- known names -----------------------------------------------------------------
 
@@ -180,25 +169,27 @@ TEXT_KEY_COLS = ["_tk1", "_tk2"]
 
 def with_known_name_hits(df: DataFrame, text_cols: list[str], scrubber: TextScrubber,
                          prepared_dictionary: DataFrame, lengths: list[int],
-                         masked: bool = True, first_words: DataFrame | None = None) -> DataFrame:
+                         first_words: DataFrame | None = None) -> DataFrame:
     """Add a ``_hits`` regex column (null when no known name occurs) to ``df``.
 
-    Rows are keyed by a hash of their text columns, so repeated texts share one
-    set of hits, and all text columns of a row share one regex (a name that
-    occurs only in another column simply finds no match).
+    Rows are keyed by a hash of their text columns, so repeated texts are
+    searched once and share their hits, and all text columns of a row share one
+    regex (a name that occurs only in another column simply finds no match).
+    Names inside emails and phones do no harm, as the regex is applied between
+    those spans. Rows without text are keyed by their other columns and match
+    nothing, so they spread over all tasks of the join.
     """
-    keyed = df.select("*", *text_key(text_cols))
+    has_text = F.lit(False)
+    for c in text_cols:
+        has_text = has_text | F.coalesce(F.col(c).rlike(r"[\p{L}\p{N}]"), F.lit(False))
+    first, second = text_key(text_cols)
+    hashable = [c for c, kind in df.dtypes if "map<" not in kind]
+    keyed = df.select("*", F.when(has_text, first).otherwise(F.xxhash64(*hashable)).alias("_tk1"),
+                      F.when(has_text, second).alias("_tk2"))
     if not lengths:
         return keyed.withColumn("_hits", F.lit(None).cast("string"))
-    # spread the raw texts first, so the regex work below runs on every core
-    raw = spread(keyed.select(*TEXT_KEY_COLS, *[F.col(c) for c in text_cols]))
-    frames = []
-    for c in text_cols:
-        src = scrubber.masked_for_names(F.col(c)) if masked else F.col(c)
-        frames.append(raw.select(*TEXT_KEY_COLS, src.alias("_t")).where(F.col("_t").isNotNull()))
-    texts = frames[0]
-    for f in frames[1:]:
-        texts = texts.unionByName(f)
+    texts = keyed.where(F.col("_tk2").isNotNull()).select(*TEXT_KEY_COLS, *text_cols).dropDuplicates(TEXT_KEY_COLS)
+    texts = texts.select(*TEXT_KEY_COLS, F.explode(F.array_compact(F.array(*text_cols))).alias("_t"))
     names = known_name_names(texts, TEXT_KEY_COLS, "_t", prepared_dictionary, lengths, first_words)
     hits = names.groupBy(*TEXT_KEY_COLS).agg(hits_regex(F.collect_set("name")).alias("_hits"))
     return keyed.join(hits, TEXT_KEY_COLS, "left")

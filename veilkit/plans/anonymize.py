@@ -108,7 +108,7 @@ class Anonymizer:
         return self._detection
 
     def plan(self) -> list[Target]:
-        """The collected rewrite plan: every field whose kind is name, email or phone."""
+        """The collected rewrite plan: every field whose kind is name, email or phone, except keys."""
         if self._plan is None:
             if self.policy is not None:
                 from veilkit.operators.policy import effective_plan
@@ -122,7 +122,9 @@ class Anonymizer:
                     "table_name", "column_name", "pii_type", "rule").collect()
                 self._plan = [Target(r.table_name, r.column_name, r.pii_type, r.rule,
                                      "." in r.column_name or "[]" in r.column_name) for r in rows]
-            self._plan.sort(key=lambda x: (x.table, x.path))
+            # Long ids look like phone numbers; rewriting them would break every join.
+            self._plan = sorted((t for t in self._plan if t.path not in self.spec.key_columns(t.table)),
+                                key=lambda x: (x.table, x.path))
         return self._plan
 
     def text_columns(self, table: str) -> list[str]:
@@ -267,7 +269,7 @@ class Anonymizer:
             elif role == "text":
                 new = scrubbed(f.name)
             elif isinstance(f.dataType, INTEGER_TYPES) and kind == PHONE and passes != "free_text":
-                new = self.faker.phone(c.cast("string")).try_cast(f.dataType)
+                new = self.faker.integer_phone(c, f.dataType)
             elif isinstance(f.dataType, (T.StructType, T.ArrayType)) and passes != "free_text":
                 new = rewrite(c, f.dataType, f.name, targets, lambda v, k: self._column_rule(k, v))
             if new is not c:

@@ -18,9 +18,10 @@ from veilkit.operators import inventory, mapping, policy, reports
 from veilkit.operators.fields import column_fields, field_values, leaf_fields, spread, union_all
 from veilkit.operators.scrub import with_known_name_hits
 from veilkit.plans.anonymize import Anonymizer
+from veilkit.plans.writer import folder_state
 from veilkit.plans.writer import write_dataset as write_tables
 from veilkit.session import secret_fingerprint, session_secret, work_dir
-from veilkit.sources.catalog import APP_DATASET, APP_SCHEMAS, DOCUMENT_TABLES, FLAT_TABLES
+from veilkit.sources.catalog import APP_DATASET, APP_SCHEMAS, CALL_LOG, DOCUMENT_TABLES, FLAT_TABLES
 from veilkit.sources.parquet import read_config_table, read_dataset
 
 _CACHE: dict = {}
@@ -50,9 +51,9 @@ def flat_tables(spark, root):
 
 
 def anonymizer(spark: SparkSession, root: str, with_policy: bool = False) -> Anonymizer:
-    """The dataset's anonymizer; its detection plan is computed once per session."""
+    """The dataset's anonymizer; its detection plan is computed once per session and state of the data."""
     secret = session_secret(spark)
-    key = (spark.sparkContext.applicationId, root, secret_fingerprint(secret), with_policy)
+    key = (spark.sparkContext.applicationId, root, secret_fingerprint(secret), with_policy, folder_state(spark, root))
     a = _CACHE.get(key)
     if a is None:
         pol = read_config_table(spark, root, "column_policy") if with_policy else None
@@ -63,8 +64,9 @@ def anonymizer(spark: SparkSession, root: str, with_policy: bool = False) -> Ano
 
 
 def _target(spark, root, mode: str) -> str:
-    secret = session_secret(spark)
-    tag = secret_fingerprint(secret + "|" + root)
+    """Output folder of a run: another one whenever the data, the policy, the rules or the secret change."""
+    tag = secret_fingerprint("|".join([session_secret(spark), root, folder_state(spark, root), repr(DEFAULT_RULES),
+                                       repr(APP_DATASET)]))
     return work_dir(spark, "anonymized", f"{mode}-{tag}")
 
 
@@ -72,6 +74,12 @@ def text_columns_of(a: Anonymizer) -> dict[str, list[str]]:
     return {t: a.text_columns(t) for t in a.tables}
 
 
+def pseudonymize_integer_phones(spark: SparkSession, root: str) -> DataFrame:
+    """The call log with its integer phone numbers replaced by fakes of equal length."""
+    calls = {"calls": spark.read.parquet(f"{root}/calls.parquet")}
+    return Anonymizer(spark, calls, CALL_LOG, session_secret(spark), DEFAULT_RULES, ()).rewrite("calls")
+
+
 # -- scans and inventories -------------------------------------------------------------------
 
 def scan_dataset(spark: SparkSession, root: str) -> DataFrame:
@@ -242,16 +250,16 @@ def scrub_new_names(spark: SparkSession, root: str) -> DataFrame:
     return _tickets_text(spark, root, lambda a, c: a.scrubber.new_names(c))
 
 
-def _tickets_with_hits(a: Anonymizer, masked: bool) -> DataFrame:
+def _tickets_with_hits(a: Anonymizer) -> DataFrame:
     return with_known_name_hits(a.tables["support_tickets"], ["description"], a.scrubber,
-                                a.prepared_dictionary(), a.run_lengths(), masked=masked,
+                                a.prepared_dictionary(), a.run_lengths(),
                                 first_words=a.first_words())
 
 
 def scrub_known_names(spark: SparkSession, root: str) -> DataFrame:
     a = anonymizer(spark, root)
     c = F.col("description")
-    df = _tickets_with_hits(a, masked=False)
+    df = _tickets_with_hits(a)
     return df.select("id", "updated_at",
                      a.scrubber.guarded(c, a.scrubber.known_names(c, F.col("_hits"))).alias("description"))
 
@@ -259,14 +267,13 @@ def scrub_known_names(spark: SparkSession, root: str) -> DataFrame:
 def scrub_text(spark: SparkSession, root: str) -> DataFrame:
     a = anonymizer(spark, root)
     c = F.col("description")
-    df = _tickets_with_hits(a, masked=True)
+    df = _tickets_with_hits(a)
     return df.select("id", "updated_at", a.scrubber.scrub(c, F.col("_hits")).alias("description"))
 
 
 def _text_cells_with_hits(a: Anonymizer) -> DataFrame:
     cells = reports.text_cells(a.tables, text_columns_of(a))
-    return with_known_name_hits(cells, ["text"], a.scrubber, a.prepared_dictionary(), a.run_lengths(),
-                                masked=False, first_words=a.first_words())
+    return with_known_name_hits(cells, ["text"], a.scrubber, a.prepared_dictionary(), a.run_lengths(), first_words=a.first_words())
 
 
 def known_name_mentions(spark: SparkSession, root: str) -> DataFrame:
@@ -507,7 +514,7 @@ def residual_pii_audit(spark: SparkSession, root: str) -> DataFrame:
         .join(originals.withColumnRenamed("value", "_k"), "_k", "left_semi")
         .select("table_name", "column_name", "value"))
     named = with_known_name_hits(cells.select("table_name", "column_name", "value").distinct(), ["value"],
-                                 a.scrubber, a.prepared_dictionary(), a.run_lengths(), masked=False,
+                                 a.scrubber, a.prepared_dictionary(), a.run_lengths(),
                                  first_words=a.first_words())
     name_hits = named.where(F.col("_hits").isNotNull()).where(
         F.size(F.regexp_extract_all(F.col("value"), F.col("_hits"), F.lit(0))) > 0).select(
@@ -612,7 +619,7 @@ def upsert_anonymized_tickets(spark: SparkSession, root: str) -> DataFrame:
     a = anonymizer(spark, root)
     raw = a.tables["support_tickets"]
     cutoff = F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")
-    target = VersionedTable(spark, work_dir(spark, "current_tickets", secret_fingerprint(root)))
+    target = VersionedTable(spark, _target(spark, root, "current_tickets"))
     before, _ = current_tickets(raw.where(F.col(TICKET_VERSION) < cutoff))
     target.merge_latest(a.rewrite("support_tickets", df=before), TICKET_KEY, TICKET_VERSION)
     batch, _ = current_tickets(raw.where(F.col(TICKET_VERSION) >= cutoff))

@@ -7,6 +7,9 @@ incomplete and is rewritten on the next run.
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +64,19 @@ def write_small_text(spark: SparkSession, path: str, text: str):
         out.close()
 
 
+def folder_state(spark: SparkSession, path: str) -> str:
+    """A digest of names, sizes and modification times of everything under a folder."""
+    listed = []
+    open_ = [path]
+    while open_:
+        fs, p = _fs_and_path(spark, open_.pop())
+        for status in sorted(s.toString() for s in fs.listStatus(p)):
+            listed.append(re.sub(r"access_time=\d+", "", status))
+            if "isDirectory=true" in status:
+                open_.append(re.search(r"path=(.*?); isDirectory=", status).group(1))
+    return hashlib.sha256("\n".join(listed).encode("utf-8")).hexdigest()
+
+
 def read_small_text(spark: SparkSession, path: str) -> str | None:
     if not path_exists(spark, path):
         return None

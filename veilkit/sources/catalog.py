@@ -19,6 +19,12 @@ class DatasetSpec:
     free_text: dict[str, tuple[str, ...]] = field(default_factory=dict)
     config_tables: tuple[str, ...] = ()
     keys: dict[str, tuple[str, ...]] = field(default_factory=dict)
+    # Columns that hold keys of other rows.
+    references: dict[str, tuple[str, ...]] = field(default_factory=dict)
+
+    def key_columns(self, table: str) -> set[str]:
+        """Columns that are never rewritten: the table's keys and its references to other rows."""
+        return {*self.keys.get(table, ()), *self.references.get(table, ())}
 
     def is_member(self, table: str) -> bool:
         return table in self.schemas
@@ -83,6 +89,15 @@ APP_DATASET = DatasetSpec(
     free_text=APP_FREE_TEXT,
     config_tables=tuple(APP_CONFIG_SCHEMAS),
     keys=APP_KEYS,
+    references={"order_docs": ("customer_id",)},
+)
+
+# The telephone exchange's call log, a system beside the application database.
+CALL_LOG = DatasetSpec(
+    schemas={"calls": "id bigint, transfer_of bigint, origin_number bigint, destino int, duration_s int, "
+                      "started_at timestamp_ntz"},
+    keys={"calls": ("id",)},
+    references={"calls": ("transfer_of",)},
 )
 
 # Tables with only top-level scalar columns.
