@@ -66,3 +66,22 @@ def test_reruns_follow_data_and_secret(spark, small_dataset):
 def test_configured_folder_is_used_itself(spark):
     configured = spark.conf.get("spark.checkpoint.dir", None)
     assert work_root(spark) == (configured or spark.sparkContext.getCheckpointDir()).rstrip("/")
+
+
+def test_nested_columns_of_any_table_and_map_values(spark):
+    schema = ("id long, owner struct<email string, note string>, visits map<string, struct<email string, seen int>>, "
+              "lists array<array<string>>")
+    # Made-up addresses; nulls stand at every level.
+    data = [(k, (f"ana{k}@mail.test", "x"), {"Porto": (f"rui{k}@mail.test", k), "Faro": None},
+             [[f"eva{k}@mail.test", None], None, []]) for k in range(20)] + [(20, None, None, None), (21, (None, None), {}, [])]
+    table = spark.createDataFrame(data, schema)
+    a = Anonymizer(spark, {"t": table}, DatasetSpec(schemas={"t": ""}, keys={"t": ("id",)}), "s", document_tables=())
+    assert a.targets("t") == {"lists[][]": "email", "owner.email": "email", "visits{}.email": "email"}
+    out = a.rewrite("t")
+    assert out.dtypes == table.dtypes
+    text = str(out.collect())
+    assert "@mail.test" not in text and text.count("@example.") == 60
+    assert out.where("id >= 20").orderBy("id").collect() == table.where("id >= 20").orderBy("id").collect()
+    row = out.where("id = 3").first()
+    assert row.owner.note == "x" and row.visits["Porto"].seen == 3 and row.visits["Faro"] is None
+    assert [None if x is None else len(x) for x in row.lists] == [2, None, 0]

@@ -2,7 +2,8 @@
 
 A field is addressed by a path: struct members join with ``.`` and array
 elements add ``[]`` (``customer.info.full_name``, ``team[].member_email``,
-``metadata.tags[]``). Each field knows how to produce its values from a row as
+``metadata.tags[]``), values of a map add ``{}`` (``deliveries{}.phone``).
+Keys of maps are structure, not data, and are no fields. Each field knows how to produce its values from a row as
 an array, so flat columns and nested leaves share the same sampling,
 detection and mapping jobs.
 """
@@ -55,6 +56,10 @@ def _elements(get):
     return lambda c: F.flatten(F.filter(F.transform(c, lambda x: get(x)), lambda a: a.isNotNull()))
 
 
+def _map_values(get):
+    return lambda c: _elements(get)(F.map_values(c))
+
+
 def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -73,11 +78,15 @@ def _leaves(dtype, depth: int = 0):
             for suffix, leaf, get, sql in _leaves(f.dataType, depth):
                 out.append((f".{f.name}{suffix}", leaf or f.name, _member(get, f.name),
                             sql.replace("{}", "{}." + quote(f.name))))
-    elif isinstance(dtype, T.ArrayType):
+    elif isinstance(dtype, (T.ArrayType, T.MapType)):
         var = f"e{depth}"
-        for suffix, leaf, get, sql in _leaves(dtype.elementType, depth + 1):
-            out.append((f"[]{suffix}", leaf, _elements(get),
-                        "flatten(filter(transform({}, " + var + " -> " + sql.replace("{}", var) + "), a -> a IS NOT NULL))"))
+        if isinstance(dtype, T.MapType):
+            inner, mark, through, items = dtype.valueType, "{}", _map_values, "map_values(@)"
+        else:
+            inner, mark, through, items = dtype.elementType, "[]", _elements, "@"
+        for suffix, leaf, get, sql in _leaves(inner, depth + 1):
+            out.append((mark + suffix, leaf, through(get),
+                        "flatten(filter(transform(" + items.replace("@", "{}") + ", " + var + " -> " + sql.replace("{}", var) + "), a -> a IS NOT NULL))"))
     return out
 
 

@@ -1,4 +1,4 @@
-"""Rewrite string leaves inside structs and arrays, keeping every document's shape.
+"""Rewrite string leaves inside structs, arrays and map values, keeping every document's shape.
 
 A struct is rebuilt field by field in its original order and stays null when
 it was null; an array is mapped element by element with ``transform``, so
@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 
 def _has_target(dtype, path: str, targets: dict[str, object]) -> bool:
-    return any(p == path or p.startswith(path + ".") or p.startswith(path + "[]") for p in targets)
+    return any(p == path or p.startswith(path + ".") or p.startswith((path + "[]", path + "{}")) for p in targets)
 
 
 def rewrite(c: Column, dtype, path: str, targets: dict[str, object],
@@ -33,6 +33,8 @@ def rewrite(c: Column, dtype, path: str, targets: dict[str, object],
         return F.when(c.isNull(), F.lit(None).cast(dtype)).otherwise(rebuilt)
     if isinstance(dtype, T.ArrayType):
         return F.transform(c, lambda x: rewrite(x, dtype.elementType, path + "[]", targets, leaf_rule))
+    if isinstance(dtype, T.MapType):
+        return F.transform_values(c, lambda _, x: rewrite(x, dtype.valueType, path + "{}", targets, leaf_rule))
     return c
 
 

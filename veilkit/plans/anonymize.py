@@ -77,13 +77,17 @@ class Anonymizer:
         return [t for t in self.tables if t not in self.document_tables]
 
     def fields(self, flat=True, nested=True):
-        """Flat columns and nested leaves (schemas are read once; they do not change)."""
+        """Fields of the flat tables, nested leaves included, and of the document tables.
+
+        Schemas are read once; they do not change.
+        """
         key = (flat, nested)
         if key not in self._fields:
             out = []
             if flat:
                 for t in self.flat_tables():
                     out.extend(column_fields(t, self.tables[t].schema))
+                    out.extend(f for f in leaf_fields(t, self.tables[t].schema) if f.nested)
             if nested:
                 for t in self.document_tables:
                     out.extend(leaf_fields(t, self.tables[t].schema))
@@ -110,18 +114,19 @@ class Anonymizer:
     def plan(self) -> list[Target]:
         """The collected rewrite plan: every field whose kind is name, email or phone, except keys."""
         if self._plan is None:
+            nested = {(f.table, f.path) for f in self.fields() if f.nested}
             if self.policy is not None:
                 from veilkit.operators.policy import effective_plan
                 rows = effective_plan(self.spark, self, self.policy).where(
                     F.col("pii_type").isin(*PII_KINDS)).collect()
                 self._plan = [Target(r.table_name, r.column_name, r.pii_type, r.source,
-                                     r.table_name in self.document_tables and ("." in r.column_name or "[]" in r.column_name))
+                                     (r.table_name, r.column_name) in nested)
                               for r in rows]
             else:
                 rows = self.detection().where(F.col("pii_type") != "none").select(
                     "table_name", "column_name", "pii_type", "rule").collect()
                 self._plan = [Target(r.table_name, r.column_name, r.pii_type, r.rule,
-                                     "." in r.column_name or "[]" in r.column_name) for r in rows]
+                                     (r.table_name, r.column_name) in nested) for r in rows]
             # Long ids look like phone numbers; rewriting them would break every join.
             self._plan = sorted((t for t in self._plan if t.path not in self.spec.key_columns(t.table)),
                                 key=lambda x: (x.table, x.path))
@@ -137,6 +142,11 @@ class Anonymizer:
     def targets(self, table: str) -> dict[str, str]:
         return {t.path: t.pii_type for t in self.plan() if t.table == table}
 
+    def rewritten_columns(self, table: str) -> set[str]:
+        """Top-level columns that hold a rewritten field or free text."""
+        targets = self.targets(table)
+        return {f.top for f in self.fields() if f.table == table and f.path in targets} | set(self.text_columns(table))
+
     # -- dictionary -------------------------------------------------------------
     def name_values(self) -> DataFrame | None:
         """Trimmed values of every name field of the original tables."""
@@ -270,7 +280,7 @@ class Anonymizer:
                 new = scrubbed(f.name)
             elif isinstance(f.dataType, INTEGER_TYPES) and kind == PHONE and passes != "free_text":
                 new = self.faker.integer_phone(c, f.dataType)
-            elif isinstance(f.dataType, (T.StructType, T.ArrayType)) and passes != "free_text":
+            elif isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType)) and passes != "free_text":
                 new = rewrite(c, f.dataType, f.name, targets, lambda v, k: self._column_rule(k, v))
             if new is not c:
                 originals.append(f.name)

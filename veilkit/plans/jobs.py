@@ -497,11 +497,10 @@ def residual_pii_audit(spark: SparkSession, root: str) -> DataFrame:
     originals = maps.select(F.col("original").alias("value")).distinct().persist()
     cells = []
     for t, out in outs.items():
-        cols = sorted({p.split(".")[0].split("[]")[0] for p in a.targets(t)} | set(a.text_columns(t)))
-        flds = [f for f in a.fields() if f.table == t and f.top in cols]
+        flds = [f for f in a.fields() if f.table == t and f.top in a.rewritten_columns(t)]
         if flds:
             v = field_values(outs, flds).select("table_name", F.col("column_name").alias("path"), "value")
-            top = F.regexp_extract(F.col("path"), r"^[^.\[]+", 0)
+            top = F.regexp_extract(F.col("path"), r"^[^.\[{]+", 0)
             cells.append(v.select("table_name", top.alias("column_name"), "value"))
     cells = union_all(cells).persist()
     trimmed = F.regexp_replace(F.col("value"), r"(?U)^\s+|\s+$", "")
@@ -523,8 +522,7 @@ def residual_pii_audit(spark: SparkSession, root: str) -> DataFrame:
     counts = (cells.join(leaked_values, ["table_name", "column_name", "value"], "left_semi")
               .groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("leaked_cells")))
     cols = spark.createDataFrame(
-        sorted({(t, p.split(".")[0].split("[]")[0]) for t in a.tables for p in a.targets(t)}
-               | {(t, c) for t in a.tables for c in a.text_columns(t)}),
+        [(t, c) for t in a.tables for c in sorted(a.rewritten_columns(t))],
         "table_name string, column_name string")
     result = cols.join(counts, ["table_name", "column_name"], "left").select(
         "table_name", "column_name", F.coalesce(F.col("leaked_cells"), F.lit(0)).cast("bigint").alias("leaked_cells"))
@@ -627,6 +625,21 @@ def upsert_anonymized_tickets(spark: SparkSession, root: str) -> DataFrame:
     return target.read()
 
 
+def incremental_anonymize_tickets(spark: SparkSession, root: str) -> DataFrame:
+    """The anonymized ticket export, extended by runs of up to twelve months until none is pending.
+
+    The copy is kept as tickets arrive; another secret, rule or column plan starts a new one.
+    """
+    from veilkit.plans.incremental import MonthlyTable
+    a = anonymizer(spark, root)
+    tag = secret_fingerprint("|".join([session_secret(spark), root, repr(DEFAULT_RULES), repr(APP_DATASET), repr(a.plan())]))
+    copy = MonthlyTable(a, "support_tickets", TICKET_VERSION, [TICKET_KEY, TICKET_VERSION],
+                        work_dir(spark, "anonymized", f"monthly-{tag}", "support_tickets"))
+    while copy.run():
+        pass
+    return copy.read()
+
+
 # -- streams ----------------------------------------------------------------------------------
 
 def _stream_dirs(spark, name):

@@ -35,8 +35,8 @@ def assert_not_source(spark: SparkSession, target: str, tables: dict[str, DataFr
                 raise ValueError(f"target {target} overlaps the source of table {name}")
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite"):
-    df.write.mode(mode).parquet(path)
+def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None):
+    df.write.mode(mode).parquet(path, partitionBy=partition_by)
 
 
 def write_dataset(spark: SparkSession, tables: dict[str, DataFrame], target: str,

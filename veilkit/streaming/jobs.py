@@ -34,14 +34,10 @@ def stream_of(spark: SparkSession, location: str, schema, max_files: int | None
     return reader.parquet(loc)
 
 
-def epoch_writer(target: str, transform: Callable[[DataFrame], DataFrame], partition_by=None):
+def epoch_writer(target: str, transform: Callable[[DataFrame], DataFrame]):
     """A foreachBatch function writing each transformed batch to its own epoch folder."""
     def write(batch: DataFrame, epoch_id: int):
-        out = transform(batch)
-        w = out.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(f"{target.rstrip('/')}/epoch={epoch_id:06d}")
+        transform(batch).write.mode("overwrite").parquet(f"{target.rstrip('/')}/epoch={epoch_id:06d}")
     return write
 
 
@@ -83,18 +79,13 @@ def scrub_descriptions_stream(spark: SparkSession, a: Anonymizer, source: str, t
     return read_epochs(spark, target, a.tables["support_tickets"].select("id", "updated_at", "description").schema)
 
 
-def anonymize_stream(spark: SparkSession, a: Anonymizer, table: str, source: str, target: str, checkpoint: str,
-                     partition_by=None, extra: Callable[[DataFrame], DataFrame] | None = None):
+def anonymize_stream(spark: SparkSession, a: Anonymizer, table: str, source: str, target: str, checkpoint: str):
     """Rewrite a table's rows as they arrive, with the anonymizer's fixed plan."""
     schema = a.tables[table].schema
     a.plan()
     a.prepared_dictionary()
 
-    def rewrite(batch):
-        out = a.rewrite(table, df=batch)
-        return extra(out) if extra is not None else out
-
-    run_available(stream_of(spark, source, schema), epoch_writer(target, rewrite, partition_by), checkpoint)
+    run_available(stream_of(spark, source, schema), epoch_writer(target, lambda b: a.rewrite(table, df=b)), checkpoint)
     return read_epochs(spark, target, schema)
 
 
@@ -135,19 +126,5 @@ def daily_mentions_stream(spark: SparkSession, a: Anonymizer, source: str, targe
         F.count(F.lit(1)).alias("tickets"), *[F.sum(k).cast("bigint").alias(k) for k in flags])
 
 
-def incremental_anonymize(spark: SparkSession, a: Anonymizer, source: str, target: str, checkpoint: str,
-                          table: str = "support_tickets", slice_column: str = "updated_at"):
-    """One incremental run: anonymize the rows that arrived since the last run.
-
-    Output is partitioned by calendar month of ``slice_column``; rows arriving
-    late for a month already written land in that month's folder of a later
-    epoch, so nothing is lost and nothing is written twice.
-    """
-    def with_slice(df):
-        return df.withColumn("slice", F.date_format(F.col(slice_column), "yyyy-MM"))
-    anonymize_stream(spark, a, table, source, target, checkpoint, partition_by=["slice"], extra=with_slice)
-    return read_epochs(spark, target, a.tables[table].schema)
-
-
 def table_location(spark: SparkSession, root: str, table: str) -> str:
     return discover_dataset(spark, root)[table]
