@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from veilkit.functions.fakes import Faker
 from veilkit.functions.keyed_hash import Secret
+from veilkit.operators.mapping import collision_free
+from veilkit.plans import jobs
 
 
 @pytest.fixture(scope="module")
@@ -111,3 +113,37 @@ def test_redraw_salt_gives_another_fake(spark, faker):
     base = one(spark, "João Silva", lambda c: faker.name_for_key(c))
     salted = one(spark, "João Silva", lambda c: faker.name_for_key(c, F.lit(1)))
     assert base != salted
+
+
+def test_many_names_rarely_share_a_fake(spark, faker):
+    names = spark.range(1_000_000).select(faker.name(F.concat(F.lit("Pessoa "), "id")).alias("fake"))
+    assert names.distinct().count() > 998_000
+
+
+def test_locales_use_their_own_names(spark, sf0001):
+    rows = jobs.anonymize_customers_by_locale(spark, sf0001).collect()
+    fakes = {}
+    originals = {r.id: r for r in jobs.tables_of(spark, sf0001)["customers"].collect()}
+    for r in rows:
+        old = originals[r.id].customer_name
+        if old is None or not old.strip():
+            assert r.customer_name == old
+        else:
+            fakes.setdefault(r.locale, {})[old] = r.customer_name
+    assert set(fakes) == {"pt_PT", "pt_BR", "es_ES", "en_US"} and len(rows) == 4 * len(originals)
+    assert all(re.fullmatch("[A-Za-z ]+", f) for f in fakes["en_US"].values())
+    assert not any(re.search("[ãõç]", f.lower()) for f in fakes["es_ES"].values())
+    for one_locale in fakes:
+        for other in fakes:
+            if one_locale < other:
+                assert sum(fakes[one_locale][k] != fakes[other][k] for k in fakes[other]) >= 0.9 * len(fakes[other])
+    whole = {(r.id, r.customer_name, r.contact_email) for r in jobs.anonymize_customers(spark, sf0001).collect()}
+    assert {(r.id, r.customer_name, r.contact_email) for r in rows if r.locale == "pt_PT"} == whole
+
+
+def test_nearly_used_up_fakes_are_still_found(spark):
+    tiny = Faker("s")
+    tiny._given, tiny._surnames = ("Ana", "Eva", "Rui"), ("Melo", "Sá")
+    keys = spark.createDataFrame([("name", f"Pessoa {k}", "Ana Eva Melo Sá") for k in range(8)],
+                                 "pii_type string, original string, pseudonym string")
+    assert collision_free(keys, tiny).select("pseudonym").distinct().count() == 8

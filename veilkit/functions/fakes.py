@@ -8,6 +8,8 @@ digest is used instead.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -17,10 +19,6 @@ from veilkit.functions.keyed_hash import as_secret
 from veilkit.functions.locale_words import FAKE_EMAIL_DOMAINS, words_for
 from veilkit.functions.text import digit_count, is_blank, let, strip_ws
 
-# Accented letters folded to ASCII in the local part of fake addresses.
-ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑ"
-ASCII_FOLD = "aaaaaeeeeiiiiooooouuuucnAAAAAEEEEIIIIOOOOOUUUUCN"
-
 
 def _word_array(words) -> Column:
     """A word list as one literal string split once: a tiny expression that constant-folds."""
@@ -50,6 +48,9 @@ class Faker:
         given, surnames = words_for(locale)
         self._given = given
         self._surnames = surnames
+        # Accented letters of the lists and the plain letters that stand for them in addresses.
+        self._accented = "".join(sorted({c for word in (*given, *surnames) for c in word if not c.isascii()}))
+        self._plain = "".join(unicodedata.normalize("NFD", c)[0] for c in self._accented)
         self.min_phone_digits = min_phone_digits
         self._arrays = None
 
@@ -66,7 +67,7 @@ class Faker:
         ng, ns = len(self._given), len(self._surnames)
         u0, u1, u2, u3 = (_u32(h, offset + 1 + 8 * i) for i in range(4))
         first = _pick(g, ng, u0)
-        second = F.when(F.pmod(F.floor(u2 / ns), F.lit(2)) == 0, _pick_other(g, ng, u0, u1))
+        second = _pick_other(g, ng, u0, u1)
         s1 = _pick(s, ns, u2)
         s2 = _pick_other(s, ns, u2, u3)
         return F.concat_ws(" ", first, second, s1, s2)
@@ -87,7 +88,7 @@ class Faker:
         ng, ns = len(self._given), len(self._surnames)
         u0, u1 = _u32(h, 1), _u32(h, 9)
         person = F.concat(_pick(g, ng, u0), F.lit("."), _pick(s, ns, u1))
-        local = F.lower(F.translate(person, ACCENTED, ASCII_FOLD))
+        local = F.lower(F.translate(person, self._accented, self._plain))
         domain = _pick(domains, len(FAKE_EMAIL_DOMAINS), F.floor(u1 / ns))
         return F.concat(local, F.lit("."), F.substring(h, hex_start, 12), F.lit("@"), domain)
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from veilkit.config import DEFAULT_RULES, EMAIL, NAME, PHONE
+from veilkit.functions.fakes import Faker
+from veilkit.functions.locale_words import LOCALES
 from veilkit.operators import detection as det
 from veilkit.operators import inventory, mapping, policy, reports
 from veilkit.operators.fields import column_fields, field_values, leaf_fields, spread, union_all
@@ -74,6 +76,17 @@ def text_columns_of(a: Anonymizer) -> dict[str, list[str]]:
     return {t: a.text_columns(t) for t in a.tables}
 
 
+def anonymize_customers_by_locale(spark: SparkSession, root: str) -> DataFrame:
+    """The customers table once for each locale, with names usual in that country, from one scan."""
+    customers = tables_of(spark, root, ["customers"])["customers"]
+    fakers = {locale: Faker(session_secret(spark), locale, DEFAULT_RULES.min_phone_digits) for locale in LOCALES}
+    copies = F.array(*[F.struct(F.lit(locale).alias("locale"), f.name(F.col("customer_name")).alias("customer_name"),
+                                f.email(F.col("contact_email")).alias("contact_email"))
+                       for locale, f in fakers.items()])
+    return customers.select("id", "created_at", F.explode(copies).alias("copy")).select(
+        "copy.locale", "id", "copy.customer_name", "copy.contact_email", "created_at")
+
+
 def pseudonymize_integer_phones(spark: SparkSession, root: str) -> DataFrame:
     """The call log with its integer phone numbers replaced by fakes of equal length."""
     calls = {"calls": spark.read.parquet(f"{root}/calls.parquet")}
