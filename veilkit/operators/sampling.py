@@ -4,11 +4,11 @@ The sample of a field is its ``n`` distinct non-null values with the smallest
 keyed 64-bit hash, so it is a pseudo-random choice that does not depend on
 row order, partitioning or what the values look like.
 
-Two steps keep the shuffle small at scale: first only the hashes are
-deduplicated and cut to the ``n`` smallest per field (a partial aggregate, then
-a per-task top-n before the exchange); then the values behind those hashes are
-picked up with a broadcast join against that bounded table
-(at most ``n`` rows per field).
+Two steps keep the shuffle small at any size: first a sketch estimates how many
+distinct values each field has; then only values whose hash lies in the lowest
+part of the range, wide enough for about eight times the sample, are
+deduplicated and ranked. The estimate errs by a few percent, so that part
+always holds the whole sample.
 """
 
 from __future__ import annotations
@@ -30,14 +30,10 @@ def sample_values(values: DataFrame, n: int = 100, seed: int = 17) -> DataFrame:
     per non-null value; see ``fields.field_values``.
     """
     hashed = values.withColumn("h", value_hash(F.col("value"), seed))
-    by_hash = Window.partitionBy(*FIELD_KEYS).orderBy("h")
-    smallest = (hashed.select(*FIELD_KEYS, "h").distinct()
-                .withColumn("r", F.row_number().over(by_hash))
-                .where(F.col("r") <= n).drop("r"))
-    # ``smallest`` is unique per (field, hash), so an inner join keeps exactly the
-    # semi-join's rows; unlike a semi-join it is not pushed below the union of
-    # tables, which keeps one join for the whole dataset.
-    picked = (hashed.join(F.broadcast(smallest), FIELD_KEYS + ["h"], "inner")
+    share = F.least(F.lit(1.0), 8.0 * n / F.approx_count_distinct("h"))
+    # one row for each field
+    bounds = hashed.groupBy(*FIELD_KEYS).agg((share * 2.0**64 - 2.0**63).alias("bound"))
+    picked = (hashed.join(F.broadcast(bounds), FIELD_KEYS).where("h <= bound")
               .select(*FIELD_KEYS, "key_name", "is_string", "h", "value").distinct())
     by_hash_value = Window.partitionBy(*FIELD_KEYS).orderBy("h", "value")
     return (picked.withColumn("sample_rank", F.row_number().over(by_hash_value))

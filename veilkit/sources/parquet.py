@@ -7,6 +7,8 @@ code works on local disks and on cluster storage.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from veilkit.sources.catalog import APP_DATASET, DatasetSpec
@@ -60,7 +62,8 @@ def read_dataset(spark: SparkSession, root: str, spec: DatasetSpec = APP_DATASET
     tables = discover_dataset(spark, root, spec)
     if only is not None:
         tables = {t: loc for t, loc in tables.items() if t in only}
-    return {t: read_table(spark, loc) for t, loc in tables.items()}
+    with ThreadPoolExecutor(8) as pool:  # each table's schema is read by a small job of its own
+        return dict(zip(tables, pool.map(lambda loc: read_table(spark, loc), tables.values())))
 
 
 def read_config_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
