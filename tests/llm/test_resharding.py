@@ -6,6 +6,7 @@ from itertools import product
 import numpy as np
 from pyspark.sql import functions as F
 
+from veilkit.llm.jobs import reshard_documents
 from veilkit.llm.resharding import min_cost_flow, reshard, rewrite_affected
 
 
@@ -61,3 +62,23 @@ def test_even_shards_stay_and_empty_tables_work(spark, tmp_path):
     placed, plan = reshard(docs, F.col("old"), shards=4)
     assert placed.count() == 80 and rewrite_affected(docs, F.col("old"), plan, f"{tmp_path}/none") == []
     assert reshard(docs.limit(0), F.col("old"))[0].count() == 0
+
+
+def test_documents_are_moved_to_new_files(spark, tmp_path):
+    # Fifteen files have the size of a new shard; the last two share one, so they must be written anew.
+    for k in range(17):
+        ids = range(100 * k, 100 * k + (40 if k < 15 else 20))
+        spark.createDataFrame([(i, f"text {i:05d}", "en") for i in ids], "doc_id long, text string, lang string").coalesce(
+            1).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    places = reshard_documents(spark, str(tmp_path))
+    got = {(r.shard, r.slot): r.doc_id for r in places.collect()}
+    assert len(got) == 15 * 40 + 2 * 20
+    files = [f for f in places.inputFiles() if "/shard=" in f]
+    assert files and not any(f.startswith(f"file://{tmp_path}") for f in files)
+    lying = defaultdict(list)
+    for f in sorted(set(files)):
+        lying[int(f.split("/shard=")[1].split("/")[0])] += spark.read.parquet(f).collect()
+    assert 0 < len(lying) < 16
+    for shard, rows in lying.items():
+        assert [r.doc_id for r in rows] == [got[shard, slot] for slot in range(len(rows))]
+        assert all((r.text, r.lang) == (f"text {r.doc_id:05d}", "en") for r in rows)

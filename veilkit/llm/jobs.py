@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from veilkit.llm import (decontamination, language, main_text, near_duplicates, packing, quality, resharding, secrets,
                          text_versions, url_filter)
+from veilkit.session import fresh_dir
 
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
              ("net", "/es/", "block"), ("net", "/fr/", "block")]
@@ -56,10 +57,16 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reshard_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Shard and slot of every document after moving from the table's files to 16 shards of equal size."""
-    docs = _table(spark, folder, "documents").select("doc_id", "text", F.col("_metadata.file_name").alias("file"))
-    placed, _ = resharding.reshard(docs, F.col("file"), shards=16)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+    """Move the documents from the table's files to 16 shards of equal size; the shard and slot of each.
+
+    New shards are written to a fresh folder under the checkpoint folder. A
+    file that already is one of the new shards stays where it is.
+    """
+    docs, file = _table(spark, folder, "documents"), F.col("_metadata.file_name")
+    _, plan = resharding.reshard(docs, file, shards=16)
+    target = fresh_dir(spark, "shards")
+    written = resharding.rewrite_affected(docs, file, plan, target)
+    return resharding.stored_places(docs, file, plan, written, target).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
 
 

@@ -186,3 +186,31 @@ def rewrite_affected(docs: DataFrame, old_shard: Column, plan: DataFrame, folder
     (keys.join(F.broadcast(target), ["_old", "_block"]).drop("_old", "_block", "shard")
      .withColumnRenamed("_shard", "shard").write.partitionBy("shard").parquet(folder))
     return written
+
+
+def stored_places(docs: DataFrame, old_shard: Column, plan: DataFrame, written: list[int], folder: str,
+                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Where every document lies after ``rewrite_affected``, read from the new files and the old ones still in use.
+
+    ``docs`` must be read from files, each of which belongs to one old shard.
+
+    Returns:
+        (doc_id, size, text_crc32, shard, slot) for each row. The slot is the
+        row's position in the files of its shard, taken in the order of their names.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    columns = [F.col(id_col).alias("doc_id"), (F.octet_length(text) + 1).cast("bigint").alias("size"),
+               F.crc32(text.cast("binary")).alias("text_crc32"), F.col("_metadata.file_path").alias("file"),
+               F.col("_metadata.row_index").alias("row")]
+    in_use = {r.old: r.shard for r in plan.select("old", "shard").distinct().collect() if r.shard not in written}
+    old = F.coalesce(old_shard.cast("string"), F.lit(""))
+    shard_of = F.create_map(*[F.lit(x) for item in in_use.items() for x in item])[old] if in_use else F.lit(None)
+    rows = docs.where(old.isin(*in_use)).select(*columns, shard_of.cast("int").alias("shard"))
+    if written:
+        new = docs.sparkSession.read.parquet(folder).select(*columns, "shard")
+        rows = rows.union(new) if in_use else new
+    before = Window.partitionBy("shard").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("shard", "file").count().select(
+        "file", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first_slot"))
+    return rows.join(F.broadcast(files), "file").select(
+        "doc_id", "size", "text_crc32", "shard", (F.col("first_slot") + F.col("row")).alias("slot"))
