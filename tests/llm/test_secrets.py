@@ -31,6 +31,20 @@ def test_findings_and_masking(spark):
     assert mask_secrets(docs.drop("source"), path_col=None).count() == len(rows)
 
 
+def test_short_values_after_any_secret_setting(spark):
+    password = "hT7!kd93Lx"
+    settings = ["dbPassword: ", "MYSQL_ROOT_PASSWORD: ", "auth: ", "credential: ", "password:    ", "--db-password=", "pwd\t=\t",
+                "Authorization: Bearer ", "auth:\n  password: ", "auth: {user: x, password: ", '{"private_key" : "']
+    harmless = ["author: Hemingway2004", "authority: Ministerium", "auth: required", "password: required",
+                "token_type: bearer_token", "authentication_settings_of_all= x"]
+    key = "-----BEGIN RSA PRIVATE KEY-----\nMIIEow+x/9\nabcd8\n-----END RSA PRIVATE KEY-----"
+    texts = [s + password for s in settings] + harmless + [f"private_key: {key}", "token" * 100_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    masked = [r.text for r in mask_secrets(docs, path_col=None).orderBy("doc_id").collect()]
+    assert masked[:-2] == [s + "[secret]" for s in settings] + harmless
+    assert masked[-2] == "private_key: [secret]"
+
+
 def test_forest_is_right_on_held_out_findings(spark):
     findings = labelled_findings(spark).withColumn("fold", F.pmod(F.xxhash64("value", "before"), F.lit(4)))
     forest = train_forest(findings.where("fold > 0").drop("fold"))

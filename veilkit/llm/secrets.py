@@ -18,7 +18,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SECRET_WORDS = ("token", "secret", "password", "passwd", "pwd", "api[_-]?key", "access[_-]?key", "credential", "auth",
+SECRET_WORDS = ("token", "secret", "password", "passwd", "pwd", "api[_-]?key", "access[_-]?key", "credential",
+                "auth(?!ors?(?![a-z])|orit)",  # not author, authority
                 "bearer", "private[_-]?key")
 HARMLESS_WORDS = ("commit", "sha[0-9]*", "md5", "checksum", "hash", "digest", "uuid", "guid", "revision", "etag",
                   "integrity", "build", "version", "order", "isbn", "parcel", "example", "placeholder", "file", "url")
@@ -31,10 +32,15 @@ DICTIONARY = ("access", "account", "admin", "answer", "api", "application", "but
               "select", "server", "service", "session", "size", "start", "state", "string", "system", "table", "test",
               "text", "time", "title", "token", "type", "update", "user", "value", "version", "with", "your")
 
-_KEY = r"(?i:\b(?:[a-z0-9]{1,20}_)?(?:" + "|".join(SECRET_WORDS[:7]) + r")[\"']?\s{0,3}[:=]\s{0,3}[\"']?)"
+# The name of a setting with a secret word in it, the sign after it, and what may stand before the value.
+_SETTING = (r"(?i:(?<![a-z0-9_-])(?>[a-z0-9_-]*?(?:" + "|".join(SECRET_WORDS) + r"))[a-z0-9_-]*+[\"']?\s*+[:=]\s*+[\"']?+"
+            r"(?:(?:bearer|basic|token)[ \t]++)?+)")
+_VALUE = r"[^\s\"'<>|,;]{6,}"
+# A value that is a setting itself, as in nested ones, or a key block is left to its own pattern.
+_KEY = _SETTING + r"(?![\[({]*" + _SETTING + _VALUE + r"|-----BEGIN )"
 CANDIDATE = "|".join([
     r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-    _KEY + r"[^\s\"'<>|,;]{6,}",
+    _KEY + _VALUE,
     r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}",
 ])
 FEATURES = ("length", "transitions", "digits", "distinct", "dictionary", "secret_word", "harmless_word", "assigned",
@@ -140,7 +146,7 @@ def with_findings(docs: DataFrame, text_col: str = "text", path_col: str | None
         names.append(name)
     text, path, hits, gaps, found = names
     pattern = F.lit(CANDIDATE)
-    key = "r'^" + _KEY.replace("'", r"\x27") + "'"
+    key = "r'^" + f"{_KEY}(?={_VALUE})".replace("'", r"\x27") + "'"
     features = ", ".join(_feature_sql("f.value", "f.before", "f.after", path))
     return (
         docs.withColumn(text, F.coalesce(F.col(text_col).cast("string"), F.lit("")))
