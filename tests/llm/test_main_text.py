@@ -23,6 +23,12 @@ def test_blocks_of_untidy_markup():
     assert [b.text for b in text_blocks("<p>cut <a href='x")] == ["cut <a href='x"]
 
 
+def test_only_raw_elements_hide_text():
+    html = ("<p>one<svg-icon name='x'></svg-icon> two</p><p>three<svg/> four<svg class=\"a>b\" /> five</p>"
+            "<object-view>six</object-view><p>seven<svg\n><title>no</title></svg> eight<template>no</template></p>")
+    assert [b.text for b in text_blocks(html)] == ["one two", "three four five", "six", "seven eight"]
+
+
 def test_whole_pages(spark, model):
     page = ('<html><head><title>Bees</title></head><body><nav><a href="/">Home</a></nav><div class="ad">Buy honey now!</div>'
             "<article><h1>Bees</h1><p>Bees like <i>flowers</i> &amp; sun.</p><p>Yes.</p><div class='newsletter'>Join us.</div>"
