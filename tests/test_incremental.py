@@ -21,15 +21,19 @@ def test_stop_restart_and_late_rows(spark, sf0001, tmp_path, monkeypatch):
     late = F.pmod("id", F.lit(7)) == 0
     first, everything = tickets.where(~late).union(timeless), tickets.union(timeless)
     people = jobs.tables_of(spark, sf0001, ["customers"])
+    # Someone with a one-word name, which older tickets hold already, becomes a customer between the runs.
+    word = tickets.where(~late).orderBy("updated_at").select(F.regexp_extract("description", r"\b[a-z]{7,}\b", 0).alias("w")).where(
+        "w <> ''").first().w
+    newcomer = people["customers"].limit(1).withColumn("customer_name", F.lit(word))
+    more_people = {"customers": people["customers"].union(newcomer)}
 
-    def copy_of(table):
+    def copy_of(table, people):
         a = Anonymizer(spark, {**people, "support_tickets": table}, APP_DATASET, "s")
-        a._dictionary, a._lengths, a._first_words = known.prepared_dictionary(), known.run_lengths(), known.first_words()
         a._plan = known.plan()
         return incremental.MonthlyTable(a, "support_tickets", "updated_at", ["id", "updated_at"], str(tmp_path / "copy"))
 
-    known = Anonymizer(spark, {**people, "support_tickets": everything}, APP_DATASET, "s")
-    copy = copy_of(first)
+    known = Anonymizer(spark, {**more_people, "support_tickets": everything}, APP_DATASET, "s")
+    copy = copy_of(first, people)
     assert copy.read().count() == 0
     done = copy.run(max_months=5)
     assert len(done) == 5
@@ -44,12 +48,17 @@ def test_stop_restart_and_late_rows(spark, sf0001, tmp_path, monkeypatch):
     assert not set(done) & set(copy.pending()) and "none" in copy.pending()
     while copy.run():
         pass
-    assert rows(copy.read()) == rows(known.rewrite("support_tickets", df=first))
-    copy = copy_of(everything)
+    assert rows(copy.read()) == rows(copy.anonymizer.rewrite("support_tickets"))
+    copy = copy_of(everything, people)
     assert "none" not in copy.pending()
+    while copy.run():
+        pass
+    copy = copy_of(everything, more_people)
+    assert copy.pending()
     while copy.run():
         pass
     assert rows(copy.read()) == rows(known.rewrite("support_tickets"))
+    assert not copy_of(everything, more_people).pending()
 
 
 def test_equals_single_run(spark, sf0001):

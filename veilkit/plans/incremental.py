@@ -6,6 +6,10 @@ small file under ``_finished``. Only recorded folders are ever read, so a run
 that stops halfway leaves no trace in the result, and its months come again in
 the next run. A month that late rows reach after it was finished is written
 anew, and the latest record of a month counts: no row is lost or kept twice.
+
+Names that enter the dataset later are sought in finished months too, and
+months whose texts hold one are written anew. For this, records refer to the
+names known at their time, which are kept as keyed digests only.
 """
 
 from __future__ import annotations
@@ -16,6 +20,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veilkit.functions.keyed_hash import as_secret
+from veilkit.operators.scrub import dictionary_stats, known_name_names
 from veilkit.plans.anonymize import Anonymizer
 from veilkit.plans.writer import read_small_text, write_small_text, write_table
 from veilkit.sources.parquet import _fs_and_path, path_exists
@@ -32,8 +38,7 @@ class MonthlyTable:
             to find months with new rows, so a changed row must change one of them.
         target: folder of the copy; one run at a time may write to it.
 
-    Names that appear in the dataset after a month was finished are not sought
-    in that month's texts again; a new target starts afresh.
+    Names that have left the dataset stay replaced in the texts of finished months.
     """
 
     def __init__(self, anonymizer: Anonymizer, table: str, time_col: str, version_cols: list[str], target: str):
@@ -41,6 +46,7 @@ class MonthlyTable:
         self.spark: SparkSession = anonymizer.spark
         self.target = target.rstrip("/")
         self.month = F.coalesce(F.date_format(time_col, "yyyy-MM"), F.lit("none"))
+        self._names_state: str | None = None
 
     def _records(self) -> list[str]:
         folder = f"{self.target}/_finished"
@@ -59,28 +65,85 @@ class MonthlyTable:
                 continue
         return months
 
-    def pending(self) -> dict[str, dict]:
-        """Months that have rows which no finished run has seen, oldest first."""
+    def _known_names(self) -> DataFrame:
+        """The known names of the dataset, each with its keyed digest."""
+        digest = as_secret(self.anonymizer.faker.secret).digest("known name", F.col("name"))
+        return self.anonymizer.prepared_dictionary().withColumn("digest", digest)
+
+    def _state_of_names(self) -> str:
+        """Tells whether two runs know the same names."""
+        if self._names_state is None:
+            r = self._known_names().agg(F.count("*").alias("n"),
+                                        F.sum(F.xxhash64("digest").cast("decimal(38,0)")).alias("sum")).first()
+            self._names_state = f"{r.n}/{r.sum}"
+        return self._names_state
+
+    def _record_of_names(self, done: dict[str, dict]) -> dict:
+        """State and folder of the digests of all known names; written unless a finished run has done so."""
+        state = self._state_of_names()
+        for month in done.values():
+            if month.get("names", {}).get("state") == state:
+                return month["names"]
+        folder = f"{self.target}/names-{uuid.uuid4().hex}"
+        write_table(self._known_names().select("digest"), folder)
+        return {"state": state, "folder": folder}
+
+    def _with_new_names(self, done: dict[str, dict]) -> set[str]:
+        """Those of the finished months whose texts hold a name that was not known when they were written."""
+        columns = self.anonymizer.text_columns(self.table)
+        by_folder: dict[str | None, list[str]] = {}
+        for month, state in done.items():
+            by_folder.setdefault(state.get("names", {}).get("folder"), []).append(month)
+        found = set(by_folder.pop(None, []))
+        for folder, months in by_folder.items() if columns else ():
+            new = self._known_names().join(self.spark.read.parquet(folder), "digest", "left_anti")
+            lengths, _, _ = dictionary_stats(new)
+            if lengths:
+                texts = self.anonymizer.tables[self.table].where(self.month.isin(*months)).select(
+                    self.month.alias("month"), F.explode(F.array_compact(F.array(*columns))).alias("text"))
+                named = known_name_names(texts, ["month"], "text", new, lengths)
+                found |= {r.month for r in named.select("month").distinct().collect()}
+        return found
+
+    def _review(self) -> tuple[dict[str, dict], dict[str, dict]]:
+        """Pending months, and records of finished ones in which names that are new since then do not occur."""
         digest = F.sum(F.xxhash64(*self.version_cols).cast("decimal(38,0)")).cast("string")
         found = (self.anonymizer.tables[self.table].groupBy(self.month.alias("month"))
                  .agg(F.count("*").alias("rows"), digest.alias("digest")).orderBy("month").collect())
         done = self.finished()
-        return {r.month: {"rows": r.rows, "digest": r.digest} for r in found
-                if (r.rows, r.digest) != (done.get(r.month, {}).get("rows"), done.get(r.month, {}).get("digest"))}
+        months = {r.month: {"rows": r.rows, "digest": r.digest} for r in found}
+        same = {month: done[month] for month, state in months.items() if state.items() <= done.get(month, {}).items()}
+        older = {month: state for month, state in same.items() if state.get("names", {}).get("state") != self._state_of_names()}
+        again = self._with_new_names(older)
+        return ({month: state for month, state in months.items() if month not in same or month in again},
+                {month: state for month, state in older.items() if month not in again})
+
+    def pending(self) -> dict[str, dict]:
+        """Months that have rows which no finished run has seen, or names which it did not know, oldest first."""
+        return self._review()[0]
 
     def run(self, max_months: int = 12) -> list[str]:
         """Anonymize up to ``max_months`` pending months and record them; returns these months."""
-        chosen = dict(list(self.pending().items())[:max_months])
-        if not chosen:
+        pending, searched = self._review()
+        chosen = dict(list(pending.items())[:max_months])
+        if not chosen and not searched:
             return []
+        names = self._record_of_names(self.finished())
+        record = {month: state | {"names": names} for month, state in searched.items()}
+        if chosen:
+            folder = self._write(chosen)
+            record |= {month: state | {"folder": f"{folder}/_month={month}", "names": names} for month, state in chosen.items()}
+        write_small_text(self.spark, f"{self.target}/_finished/{len(self._records()) + 1:08d}.json", json.dumps(record))
+        return list(chosen)
+
+    def _write(self, months: dict[str, dict]) -> str:
+        """Anonymize these months into a new folder."""
         folder = f"{self.target}/run-{uuid.uuid4().hex}"
-        rows = self.anonymizer.tables[self.table].where(self.month.isin(*chosen))
+        rows = self.anonymizer.tables[self.table].where(self.month.isin(*months))
         anonymized = self.anonymizer.rewrite(self.table, df=rows).withColumn("_month", self.month)
         for_month = anonymized.hint("rebalance", F.col("_month"))  # few files a month, large months split
         write_table(for_month, folder, partition_by=["_month"])
-        record = {month: state | {"folder": f"{folder}/_month={month}"} for month, state in chosen.items()}
-        write_small_text(self.spark, f"{self.target}/_finished/{len(self._records()) + 1:08d}.json", json.dumps(record))
-        return list(chosen)
+        return folder
 
     def read(self) -> DataFrame:
         """All finished months."""
