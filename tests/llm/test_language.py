@@ -24,6 +24,15 @@ def test_prediction(spark):
     assert all(0 <= r.p.score <= 1 for r in got)
 
 
+def test_copies_do_not_crowd_out_a_language(spark):
+    words = SENTENCES["de"].split()
+    rows = [(SENTENCES["en"], "en")] * 3000 + [(" ".join(words[k:] + words[:k]), "de") for k in range(len(words))]
+    train = spark.createDataFrame(rows, "text string, lang string")
+    model = learn_languages(train, docs_per_language=20)
+    assert model.languages == ["de", "en"]
+    assert model.predict("the river had frozen")[0] == "en"
+
+
 def test_no_examples_and_long_texts(spark):
     docs = spark.createDataFrame([("some text", None)], "text string, lang string")
     model = learn_languages(docs)

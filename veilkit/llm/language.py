@@ -91,13 +91,14 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
                     docs_per_language: int = 500, least_share: float = 5e-5) -> LanguageModel:
     """Learn the n-grams of every language from documents that name theirs.
 
-    About ``docs_per_language`` documents of each language are used, chosen by
-    a hash of their text. An n-gram belongs to a language if it makes up
+    About ``docs_per_language`` distinct texts of each language are used, chosen
+    by their hash, so copies neither crowd out other texts nor count twice. An n-gram belongs to a language if it makes up
     ``least_share`` of its n-grams, which bounds how many there are, and if no
     other language uses it over ten times as often, which keeps out quotations.
     """
-    docs = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where("lang is not null")
-    sizes = {r.lang: r["count"] for r in docs.groupBy("lang").count().collect()}
+    docs = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where(
+        "lang is not null").withColumn("hash", F.xxhash64("text"))
+    sizes = {r.lang: r["count"] for r in docs.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     if not sizes:
         return build_model({})
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, docs_per_language / n)])
@@ -108,7 +109,7 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
         return pa.array([np.concatenate([none, *ngram_hashes(t or "")]).view(np.int64) for t in texts.to_pylist()],
                         pa.list_(pa.int64()))
 
-    drawn = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30) < share[F.col("lang")])
+    drawn = docs.where(F.pmod("hash", F.lit(1 << 30)) / float(1 << 30) < share[F.col("lang")]).dropDuplicates(["lang", "hash"])
     counts = drawn.select("lang", F.explode(grams("text")).alias("gram")).groupBy("lang", "gram").count()
     totals = {r.lang: r.n for r in counts.groupBy("lang").agg(F.sum("count").alias("n")).collect()}
     if not totals:
