@@ -81,4 +81,9 @@ def test_empty_table_and_missing_ids(spark):
     assert near_duplicate_groups(empty).collect() == []
     rows = spark.createDataFrame([(None, "a b"), (None, "a b"), (3, "a b")], "doc_id long, text string")
     assert {r.component_id for r in near_duplicate_groups(rows).collect()} == {3}
-    assert keep_one_of_each_group(rows).count() == 3
+    assert [r.doc_id for r in keep_one_of_each_group(rows).collect()] == [3]
+    other = " ".join(f"word{k}" for k in range(50))
+    mixed = spark.createDataFrame([(None, "a b"), (None, "a b"), (7, other), (7, "x y z"), (7, "x y z"), (8, "x y z")],
+                                  "doc_id long, text string")
+    kept = sorted((r.doc_id or 0, r.text) for r in keep_one_of_each_group(mixed).collect())
+    assert kept == [(0, "a b"), (7, other), (7, "x y z")]

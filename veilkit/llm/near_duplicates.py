@@ -64,6 +64,20 @@ def _links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
             .where(F.expr(f"bit_count(a ^ b) <= {int(max_distance)}")))
 
 
+def _components(marked: DataFrame, key: str, max_distance: int) -> DataFrame:
+    """(fingerprint, first, component) for each distinct fingerprint, where first is the least key of its rows."""
+    distinct = checkpointed(marked.groupBy("fingerprint").agg(F.min(key).alias("first")))
+    near = checkpointed(_with_neighbour(distinct.select("fingerprint"), max_distance))
+    groups = connected_components(_links(near, max_distance))
+    return distinct.join(groups, distinct.fingerprint == groups.node, "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
+
+
+def _check_distance(max_distance: int) -> None:
+    if not 0 <= max_distance <= 6:
+        raise ValueError("max_distance must be between 0 and 6: balls of more than 3 bits are too large")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The near-duplicate group of every document.
@@ -78,16 +92,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     Returns:
         doc_id, fingerprint (16 hex digits) and component_id, the smallest id of the group.
     """
-    if not 0 <= max_distance <= 6:
-        raise ValueError("max_distance must be between 0 and 6: balls of more than 3 bits are too large")
+    _check_distance(max_distance)
     marked = checkpointed(docs.select(F.col(id_col).alias("doc_id"),
                                       simhash_column(F.col(text_col), shingle_words).alias("fingerprint")))
-    distinct = checkpointed(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    near = checkpointed(_with_neighbour(distinct.select("fingerprint"), max_distance))
-    groups = connected_components(_links(near, max_distance))
-    of_fingerprint = distinct.join(groups, distinct.fingerprint == groups.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
-    least = of_fingerprint.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    of_fingerprint = _components(marked, "doc_id", max_distance)
+    least = of_fingerprint.groupBy("component").agg(F.min("first").alias("component_id"))
     named = of_fingerprint.join(least, "component").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select(
         "doc_id", fingerprint_hex(F.col("fingerprint")).alias("fingerprint"), "component_id")
@@ -97,11 +106,17 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 4, max_distance
                            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The document with the smallest id of every near-duplicate group, with all its columns.
 
-    Repeated rows of one id count as copies, so one of them stays. Documents
-    without id cannot be told apart and all stay.
+    Among texts under one id, the one with the smallest hash stays. Documents
+    without id come last, so one of them stays only if no other is in its group.
     """
-    named = docs.where(F.col(id_col).isNotNull())
-    first = (near_duplicate_groups(named, shingle_words, max_distance, id_col, text_col)
-             .select(F.col("component_id").alias(id_col)).distinct())
-    return (named.join(first, id_col, "left_semi").dropDuplicates([id_col])
-            .unionByName(docs.where(F.col(id_col).isNull())))
+    _check_distance(max_distance)
+    text = F.xxhash64(text_col)
+    marked = checkpointed(docs.select(F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), text.alias("text"))
+                                      .alias("row"), simhash_column(F.col(text_col), shingle_words).alias("fingerprint")))
+    of_id, of_text = "_id_hash", "_text_hash"
+    while {of_id, of_text} & set(docs.columns):
+        of_id, of_text = "_" + of_id, "_" + of_text
+    first = (_components(marked, "row", max_distance).groupBy("component").agg(F.min("first").alias("row"))
+             .select(F.xxhash64("row.missing", "row.id").alias(of_id), F.col("row.text").alias(of_text)))
+    return (docs.withColumns({of_id: F.xxhash64(F.col(id_col).isNull(), F.col(id_col)), of_text: text})
+            .join(first, [of_id, of_text], "left_semi").dropDuplicates([of_id, of_text]).select(*docs.columns))
