@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilkit.llm import (decontamination, language, main_text, near_duplicates, packing, quality, resharding, secrets,
-                         text_versions, url_filter)
+from veilkit.llm import (alignment, decontamination, language, main_text, manifest, near_duplicates, packing, quality, resharding, secrets,
+                         text_versions, top_k, url_filter)
 from veilkit.session import fresh_dir
 
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -91,3 +91,34 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.learn_languages(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language.predict_language(F.col("text"), model, docs).alias("p"))
     return found.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score")
+
+
+def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Proof of every document against one root, and whether it detects lost line breaks.
+
+    Documents whose id has an even crc32 lose the line breaks of their text
+    before they are checked.
+    """
+    docs = _table(spark, folder, "documents")
+    own = ["doc_id", "source", "lang", "n_chars"]
+    leaf = manifest.row_digest(*[F.col(c) for c in own], F.col("text"))
+    tampered = manifest.row_digest(*[F.col(c) for c in own], F.replace("text", F.lit("\n"), F.lit("")))
+    hit = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    rows = docs.select("doc_id", "source", leaf.alias("leaf"), F.when(hit, tampered).otherwise(leaf).alias("checked"))
+    proven = manifest.prove_rows(rows, F.col("source"), "doc_id")
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root",
+        F.sha2(F.replace(F.array_join("runs", ""), F.lit(manifest.SELF), F.lit("")), 256).alias("proof_sha256"),
+        manifest.folded(F.col("checked"), F.col("runs")).alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five rows most alike to every fiftieth embedding, by the inner product in steps of 1/256."""
+    rows = _table(spark, folder, "embeddings").select("vec_id", top_k.whole_vectors(F.col("embedding"), 256).alias("vector"))
+    found = top_k.top_k(rows, F.col("vec_id") % 50 == 0, k=5, id_col="vec_id")
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return alignment.align_documents(_table(spark, folder, "documents").select("doc_id", "text"))
