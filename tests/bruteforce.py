@@ -17,27 +17,33 @@ NAME_RUN = re.compile(NAME_RUN_PATTERN)
 STOP = set(STOP_WORDS)
 
 
-def _split(pieces, finder):
-    out = []
-    for p in pieces:
-        if isinstance(p, tuple):
-            out.append(p)
-            continue
-        pos = 0
-        for start, end, span in finder(p):
-            out.append(p[pos:start])
-            out.append(span)
-            pos = end
-        out.append(p[pos:])
+def _split(text, spans, finder):
+    """Add the finder's spans in each stretch between the given ones; it sees the whole text around a stretch."""
+    out, at = [], 0
+    for start, end, span in [*spans, (len(text), len(text), None)]:
+        out += finder(text, at, start)
+        if span:
+            out.append((start, end, span))
+        at = end
     return out
 
 
-def email_finder(p):
-    return [(m.start(), m.end(), ("email", m.group(), m.group())) for m in EMAIL.finditer(p)]
+def _matches(pattern, text, start, end):
+    """Matches within a stretch; the characters outside it are seen but not taken in."""
+    framed = re.compile(r"(?<=[\s\S])(?:" + pattern.pattern + r")(?=[\s\S])")
+    before, after = text[start - 1:start] or "\n", text[end:end + 1] or "\n"
+    for m in framed.finditer(before + text[start:end] + after):
+        yield m.start() + start - 1, m.end() + start - 1, m.group()
+
 
+def email_finder(text, start=0, end=None):
+    end = len(text) if end is None else end
+    return [(s, e, ("email", m, m)) for s, e, m in _matches(EMAIL, text, start, end)]
 
-def phone_finder(p):
-    return [(m.start(), m.end(), ("phone", m.group().strip(), m.group())) for m in PHONE.finditer(p)]
+
+def phone_finder(text, start=0, end=None):
+    end = len(text) if end is None else end
+    return [(s, e, ("phone", m.strip(), m)) for s, e, m in _matches(PHONE, text, start, end)]
 
 
 def _alnum(ch):
@@ -49,13 +55,13 @@ def known_finder(names):
     for n in sorted(set(names), key=lambda n: (-len(n), n)):
         by_first.setdefault(n[0], []).append(n)
 
-    def find(p):
+    def find(p, start=0, end=None):
         found = []
-        i = 0
-        while i < len(p):
+        i, end = start, len(p) if end is None else end
+        while i < end:
             best = None
             for n in by_first.get(p[i], ()):
-                if p.startswith(n, i):
+                if p.startswith(n, i) and i + len(n) <= end:
                     before = p[i - 1] if i > 0 else ""
                     after = p[i + len(n)] if i + len(n) < len(p) else ""
                     if not (before and _alnum(before)) and not (after and _alnum(after)):
@@ -70,10 +76,9 @@ def known_finder(names):
     return find
 
 
-def new_name_finder(p):
+def new_name_finder(text, start=0, end=None):
     out = []
-    for m in NAME_RUN.finditer(p):
-        run = m.group()
+    for first, last, run in _matches(NAME_RUN, text, start, len(text) if end is None else end):
         words = re.split(r"(\s+)", run)
         k = 0
         while k < len(words) and words[k] in STOP:
@@ -81,16 +86,19 @@ def new_name_finder(p):
         rest = "".join(words[k:])
         if len(rest.split()) >= 2:
             prefix = run[: len(run) - len(rest)]
-            out.append((m.start(), m.start() + len(prefix), None))
-            out.append((m.start() + len(prefix), m.end(), ("name", rest, rest)))
-    return [(s, e, x) for s, e, x in out if x is not None]
+            out.append((first + len(prefix), last, ("name", rest, rest)))
+    return out
 
 
 def pieces(text, finders):
-    ps = [text]
+    spans = []
     for f in finders:
-        ps = _split(ps, f)
-    return ps
+        spans = _split(text, spans, f)
+    out, at = [], 0
+    for start, end, span in spans:
+        out += [text[at:start], span]
+        at = end
+    return [*out, text[at:]]
 
 
 def blank(text):

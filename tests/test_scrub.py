@@ -18,6 +18,8 @@ CASES = {
     "new_after_stop_word": "Regards «Firmina Rebordosa» 🙂",
     "email_with_digits": "escreva para «937001254@lojas.example»!",
     "phone_layouts": "tel «+351937001254» / «937-001-254»\nfim",
+    "known_glued_to_phone": "ligar «937001254»Teodora Vilaverde «Teodora»",
+    "new_glued_to_phone": "ligar «937001254»Firmina Rebordosa",
     "order_number": "encomenda nr. 17 de 2024 sem contacto",
 }
 
@@ -31,7 +33,7 @@ def known(spark):
 
 def scrub_all(a, df):
     from veilkit.operators.scrub import with_known_name_hits
-    hits = with_known_name_hits(df, ["text"], a.scrubber, a.prepared_dictionary(), a.run_lengths())
+    hits = with_known_name_hits(df, ["text"], a.known_names())
     return hits.select("*", a.scrubber.scrub(F.col("text"), F.col("_hits")).alias("out"))
 
 
@@ -144,25 +146,12 @@ def test_top_new_name_candidates_bruteforce(spark, sf001):
             for text in row:
                 if text is None:
                     continue
-                occ = [span[2] for _, _, span in find_known(text)]
-                for _, _, span in bf.new_name_finder(text):
+                occ = [(start, end) for start, end, _ in find_known(text)]
+                for start, end, span in bf.new_name_finder(text):
                     cand = span[1]
-                    if cand in known or any(cand in o for o in occ):
+                    if cand in known or any(s <= start and end <= e for s, e in occ):
                         continue
                     counts[cand] += 1
     ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:20]
     got = [(r.candidate, r.occurrences) for r in jobs.top_new_name_candidates(spark, sf001).orderBy("rank").collect()]
     assert got == ranked
-
-
-def test_first_word_filter_changes_nothing(spark, sf001):
-    from dataclasses import replace
-
-    from helpers import rows_of
-    from veilkit.config import DEFAULT_RULES
-    from veilkit.sources.catalog import APP_DATASET
-    tables = jobs.tables_of(spark, sf001)
-    plain = Anonymizer(spark, tables, APP_DATASET, "s")
-    filtered = Anonymizer(spark, tables, APP_DATASET, "s", replace(DEFAULT_RULES, first_word_filter_above=0))
-    assert plain.first_words() is None and filtered.first_words() is not None
-    assert rows_of(plain.rewrite("support_tickets")) == rows_of(filtered.rewrite("support_tickets"))

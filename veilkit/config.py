@@ -98,11 +98,6 @@ class Rules:
     name_max_words: int = 5
     min_phone_digits: int = 8
     long_text_chars: int = 100
-    # Above this many known names, candidate word runs are first filtered by
-    # the names' first words, broadcast when there are at most
-    # ``first_word_broadcast_limit`` of them.
-    first_word_filter_above: int = 500_000
-    first_word_broadcast_limit: int = 2_000_000
     locale: str = "pt_PT"
     sample_seed: int = 17
 

@@ -6,6 +6,8 @@ are Unicode-aware, as personal data is full of accented letters.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -87,17 +89,53 @@ def regex_quote(c: Column) -> Column:
     return F.concat(F.lit(r"\Q"), F.replace(c, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
 
 
-def splice(text: Column, pattern, replace, inner=None) -> Column:
-    """Replace every match of ``pattern`` in ``text`` with ``replace(match)``.
+def before_each(values: Column, combine=lambda total, value: total + value, chunk: int = 256) -> Column:
+    """For each number of an array, all numbers before it combined, starting from 0.
 
-    ``pattern`` is a Java regex string or a per-row Column. The text between
-    matches is passed through ``inner`` (when given), so a later rule never
-    sees an earlier replacement. Text outside matches is kept byte for byte.
+    Works through chunks, as an array can only be extended by copying it; the
+    time then grows hardly faster than the array.
     """
-    pat = F.lit(unicode_regex(pattern)) if isinstance(pattern, str) else pattern
-    gaps = F.split(text, pat, -1)
-    if inner is not None:
-        gaps = F.transform(gaps, inner)
-    found = F.regexp_extract_all(text, pat, F.lit(0))
-    fakes = F.concat(F.transform(found, replace), F.array(F.lit("")))
-    return F.array_join(F.zip_with(gaps, fakes, lambda g, f: F.concat(g, f)), "")
+    def within(numbers):
+        zero = F.struct(F.lit(0).cast("bigint").alias("total"), F.array().cast("array<bigint>").alias("out"))
+        return F.aggregate(numbers, zero, lambda acc, v: F.struct(
+            combine(acc["total"], v.cast("bigint")).alias("total"), F.concat(acc["out"], F.array(acc["total"])).alias("out")))
+
+    def join(chunks):
+        starts = within(F.transform(chunks, lambda c: c["total"]))["out"]
+        return F.flatten(F.zip_with(chunks, starts, lambda c, start: F.transform(c["out"], lambda v: combine(start, v))))
+
+    firsts = F.when(F.size(values) > 0, F.sequence(F.lit(1), F.size(values), F.lit(chunk))).otherwise(F.array().cast("array<int>"))
+    return let(F.transform(firsts, lambda k: within(F.slice(values, k, chunk))), join)
+
+
+def spans(text: Column, pattern: Column) -> Column:
+    """Matches of a pattern as an array of (start, end, text), with places counted from 0."""
+    def place(found):
+        gaps = F.transform(F.split(text, pattern, -1), F.length)
+        lengths = F.transform(found, F.length)
+        both = F.zip_with(F.slice(gaps, 1, F.size(found)), lengths, lambda g, n: g + n)
+        starts = F.zip_with(before_each(both), gaps, lambda before, gap: before + gap)
+        return F.filter(F.zip_with(starts, found, lambda start, m: F.struct(
+            start.alias("start"), (start + F.length(m)).alias("end"), m.alias("text"))), lambda s: s["text"].isNotNull())
+    return let(F.regexp_extract_all(text, pattern, F.lit(0)), place)
+
+
+def _plain_letters() -> tuple[str, str]:
+    """Characters that canonical decomposition takes marks from, and what is left of each."""
+    marked, plain = [], []
+    for c in map(chr, range(0x80, 0x30000)):
+        rest = "".join(d for d in unicodedata.normalize("NFD", c) if not unicodedata.category(d).startswith("M"))
+        if rest != c and len(rest) == 1:
+            marked.append(c)
+            plain.append(rest)
+    return "".join(marked), "".join(plain)
+
+
+MARKED_LETTERS, PLAIN_LETTERS = _plain_letters()
+
+
+def fold(c: Column) -> Column:
+    """Without accents and in lower case, each run of white space as one space."""
+    ascii_only = ~c.rlike(r"[^\x00-\x7F]")
+    plain = F.when(ascii_only, c).otherwise(F.regexp_replace(F.translate(c, MARKED_LETTERS, PLAIN_LETTERS), r"\p{M}+", ""))
+    return F.regexp_replace(F.lower(plain), r"(?U)\s+", " ")

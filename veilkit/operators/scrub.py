@@ -1,18 +1,18 @@
 """Free-text scrubbing: emails, phones, known names and new name runs.
 
-Spans are found in priority order on the original text. Each rule runs only on
-the text between the spans of the rules before it (the "gaps"), so a fake is
-never rescanned and text outside replaced spans is kept byte for byte. All of
-it is Spark higher-order functions: ``split`` gives the gaps,
-``regexp_extract_all`` the matches, ``zip_with`` and ``array_join`` put the text
-back together.
+Spans are found in priority order on the original text, and each rule searches
+only the stretches that earlier rules left. A stretch is searched together with
+the character on either side of it, so a word that is glued to a replaced span
+is no whole word. The result is a list of pieces that make up the text: plain
+ones, kept byte for byte, and spans with their kind. All of it is Spark
+higher-order functions.
 
 Known names come from the name columns of the whole dataset, so they cannot be
 a literal pattern. They are found with an equi-join instead: every run of
 1..k words of a text (words being maximal runs of letters and digits) is a
 candidate, joined to the dictionary of names on its exact text. The hits of a
 row become a per-row alternation, longest name first, which gives
-leftmost-longest matches in the final splice.
+leftmost-longest matches in the final search.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veilkit.config import DEFAULT_RULES, Rules
+from veilkit.config import DEFAULT_RULES, EMAIL, PHONE, Rules
 from veilkit.functions.fakes import Faker
-from veilkit.functions.text import is_blank, let, regex_quote, splice, strip_ws, words
+from veilkit.functions.text import UNICODE, is_blank, let, regex_quote, strip_ws, words
 
 ALNUM_RUN = r"[\p{L}\p{N}]+"
 # A dictionary name matched only as a whole word: no letter or digit on either side.
@@ -30,6 +30,44 @@ NOT_ALNUM_BEFORE = r"(?<![\p{L}\p{N}])"
 NOT_ALNUM_AFTER = r"(?![\p{L}\p{N}])"
 
 
+# A text is searched with one more character on either side, which no match may take in.
+FRAME = "\n"
+NOT_FIRST, NOT_LAST = r"(?!\A)", r"(?!\z)"
+NO_MATCH = "(?!)"
+
+KNOWN_NAME, NEW_NAME = "known_name", "new_name"
+ALL_KINDS = (EMAIL, PHONE, KNOWN_NAME, NEW_NAME)
+PIECES = "array<struct<kind: string, text: string>>"
+
+
+def framed(text: Column) -> Column:
+    """The text between two characters that stand for its edges."""
+    return F.concat(F.lit(FRAME), text, F.lit(FRAME))
+
+
+def within_frame(pattern: str) -> Column:
+    return F.lit(UNICODE + NOT_FIRST + "(?:" + pattern.removeprefix(UNICODE) + ")" + NOT_LAST)
+
+
+def piece(kind: str | None, text: Column) -> Column:
+    return F.struct(F.lit(kind).cast("string").alias("kind"), text.alias("text"))
+
+
+def joined(left: Column, right: Column) -> Column:
+    return F.concat(left, right)
+
+
+def cut(stretch: Column, pattern: Column, as_pieces, inner) -> Column:
+    """Pieces of a framed stretch: matches through ``as_pieces``, framed stretches between them through ``inner``."""
+    def body(found):
+        before = F.concat(F.array(F.lit("")), F.transform(found, lambda m: F.right(m, F.lit(1))))
+        after = F.concat(F.transform(found, lambda m: F.left(m, F.lit(1))), F.array(F.lit("")))
+        gaps = F.zip_with(F.zip_with(before, F.split(stretch, pattern, -1), joined), after, joined)
+        spans = F.concat(F.transform(found, as_pieces), F.array(F.array().cast(PIECES)))
+        return F.flatten(F.zip_with(F.transform(gaps, inner), spans, joined))
+    return let(F.regexp_extract_all(stretch, pattern, F.lit(0)), body)
+
+
 class TextScrubber:
     """Builds the scrubbing expressions for one faker and rule set."""
 
@@ -39,60 +77,45 @@ class TextScrubber:
         stops = "|".join(rules.stop_words)
         self._stop_prefix = r"(?U)^((?:(?:" + stops + r")\s+)*)"
 
-    # -- single rules ----------------------------------------------------------
-    def email_fake(self, m: Column) -> Column:
-        return self.faker.email_for_key(m)
-
-    def phone_fake(self, m: Column) -> Column:
-        return self.faker.phone_text(strip_ws(m))
-
-    def name_fake(self, m: Column) -> Column:
-        return self.faker.name_for_key(m)
-
-    def name_run_fake(self, run: Column) -> Column:
-        """Keep leading stop words; replace the rest when two or more words remain."""
+    def _run_pieces(self, run: Column) -> Column:
+        """A name run without its leading stop words, if two or more words remain."""
         def body(prefix):
             rest = F.substring(run, F.length(prefix) + 1, F.length(run))
-            return F.when(F.size(words(rest)) >= 2,
-                          F.concat(prefix, self.name_fake(rest))).otherwise(run)
+            return F.when(F.size(words(rest)) >= 2, F.array(piece(None, prefix), piece(NEW_NAME, rest))).otherwise(
+                F.array(piece(None, run)))
         return let(F.regexp_extract(run, self._stop_prefix, 1), body)
 
-    def remaining_run(self, run: Column) -> Column:
-        """The part of a name run left after its leading stop words (null if under two words)."""
-        def body(prefix):
-            rest = F.substring(run, F.length(prefix) + 1, F.length(run))
-            return F.when(F.size(words(rest)) >= 2, rest)
-        return let(F.regexp_extract(run, self._stop_prefix, 1), body)
+    def pieces(self, text: Column, hits: Column | None = None, kinds=ALL_KINDS) -> Column:
+        """The text as an array of (kind, text); the kind of plain pieces is null.
 
-    def emails(self, text: Column, inner=None) -> Column:
-        return splice(text, self.rules.email_pattern, self.email_fake, inner)
+        Args:
+            hits: pattern of the known names in this text, as ``hits_regex`` builds it.
+        """
+        patterns = {EMAIL: within_frame(self.rules.email_pattern), PHONE: within_frame(self.rules.phone_pattern),
+                    KNOWN_NAME: None if hits is None else F.coalesce(hits, F.lit(NO_MATCH)),
+                    NEW_NAME: within_frame(self.rules.name_run_pattern)}
 
-    def phones(self, text: Column, inner=None) -> Column:
-        return splice(text, self.rules.phone_pattern, self.phone_fake, inner)
+        def search(stretch, left):
+            if not left:
+                return F.array(piece(None, F.substring(stretch, F.lit(2), F.length(stretch) - 2)))
+            kind = left[0]
+            as_pieces = self._run_pieces if kind == NEW_NAME else lambda m: F.array(piece(kind, m))
+            return cut(stretch, patterns[kind], as_pieces, lambda s: search(s, left[1:]))
 
-    def known_names(self, text: Column, hits_regex: Column, inner=None) -> Column:
-        spliced = splice(text, hits_regex, self.name_fake, inner)
-        rest = inner(text) if inner is not None else text
-        return F.when(hits_regex.isNull(), rest).otherwise(spliced)
+        return search(framed(text), [k for k in ALL_KINDS if k in kinds and patterns[k] is not None])
 
-    def new_names(self, text: Column) -> Column:
-        return splice(text, self.rules.name_run_pattern, self.name_run_fake)
+    def scrub(self, text: Column, hits: Column | None = None, kinds=ALL_KINDS) -> Column:
+        """The text with every span of these kinds replaced by its fake; null and blank texts stay."""
+        def replaced(p):
+            out = F.when(p["kind"].isNull(), p["text"])
+            if EMAIL in kinds:
+                out = out.when(p["kind"] == EMAIL, self.faker.email_for_key(p["text"]))
+            if PHONE in kinds:
+                out = out.when(p["kind"] == PHONE, self.faker.phone_text(strip_ws(p["text"])))
+            return out.otherwise(self.faker.name_for_key(p["text"])) if {KNOWN_NAME, NEW_NAME} & set(kinds) else out
 
-    # -- guards and cascades ---------------------------------------------------
-    @staticmethod
-    def guarded(text: Column, body: Column) -> Column:
-        """Null or blank text passes through unchanged."""
-        return F.when(text.isNull() | is_blank(text), text).otherwise(body)
-
-    def scrub(self, text: Column, hits_regex: Column | None = None) -> Column:
-        """All four rules in priority order: email, phone, known name, new name."""
-        if hits_regex is None:
-            inner3 = self.new_names
-        else:
-            def inner3(g):
-                return self.known_names(g, hits_regex, self.new_names)
-        body = self.emails(text, lambda g: self.phones(g, inner3))
-        return self.guarded(text, body)
+        return F.when(text.isNull() | is_blank(text), text).otherwise(
+            F.array_join(F.transform(self.pieces(text, hits, kinds), replaced), ""))
 
 
 # -- known names -----------------------------------------------------------------
@@ -111,16 +134,26 @@ def prepare_dictionary(dictionary: DataFrame) -> DataFrame:
             .withColumn("first_word", F.regexp_extract(F.col("core"), ALNUM_RUN, 0)))
 
 
-def dictionary_stats(prepared: DataFrame) -> tuple[list[int], int, int]:
-    """(distinct word counts, names, distinct first words), from one small aggregate.
+def run_lengths(prepared: DataFrame) -> list[int]:
+    """The distinct word counts of the names: a short list."""
+    return list(prepared.agg(F.sort_array(F.collect_set("core_words")).alias("lengths")).first().lengths or [])
+
+
+FILTER_BITS = 2**25
+
+
+def _filter_place(text: Column) -> Column:
+    return F.pmod(F.xxhash64(text), F.lit(FILTER_BITS))
 
-    The word counts are a short list (one entry per name length in words);
-    the two counts decide whether the first-word filter can be broadcast.
+
+def name_filter(prepared: DataFrame) -> DataFrame:
+    """A bitmap of the hashes of all names, as rows of 64 bits; ``FILTER_BITS`` bounds it whatever the names.
+
+    It tells of most word runs that they are no name, before they are shuffled.
     """
-    r = prepared.agg(F.sort_array(F.collect_set("core_words")).alias("lengths"),
-                     F.count(F.lit(1)).alias("names"),
-                     F.count_distinct("first_word").alias("first_words")).first()
-    return list(r.lengths or []), int(r.names), int(r.first_words)
+    return (prepared.select(_filter_place(F.col("core")).alias("place"))
+            .selectExpr("shiftright(place, 6) AS word", "shiftleft(1L, CAST(place % 64 AS INT)) AS bit")
+            .groupBy("word").agg(F.bit_or("bit").alias("bits")))
 
 
 def run_pattern(words: int) -> str:
@@ -150,12 +183,12 @@ def candidates(texts: DataFrame, key_cols: list[str], text_col: str, lengths: li
 
 
 def hits_regex(names: Column) -> Column:
-    """Per-row alternation of known names, longest first, matched as whole words."""
+    """Pattern that finds these names as whole words in a framed text, longest first."""
     ordered = F.array_sort(names, lambda a, b: F.when(F.length(a) > F.length(b), -1)
                            .when(F.length(a) < F.length(b), 1)
                            .when(a < b, -1).when(a > b, 1).otherwise(0))
     alt = F.array_join(F.transform(ordered, regex_quote), "|")
-    return F.concat(F.lit(NOT_ALNUM_BEFORE + "(?:"), alt, F.lit(")" + NOT_ALNUM_AFTER))
+    return F.concat(F.lit(NOT_FIRST + NOT_ALNUM_BEFORE + "(?:"), alt, F.lit(")" + NOT_ALNUM_AFTER + NOT_LAST))
 
 
 def text_key(cols: list[str]) -> list[Column]:
@@ -167,15 +200,39 @@ def text_key(cols: list[str]) -> list[Column]:
 TEXT_KEY_COLS = ["_tk1", "_tk2"]
 
 
-def with_known_name_hits(df: DataFrame, text_cols: list[str], scrubber: TextScrubber,
-                         prepared_dictionary: DataFrame, lengths: list[int],
-                         first_words: DataFrame | None = None) -> DataFrame:
-    """Add a ``_hits`` regex column (null when no known name occurs) to ``df``.
+class NameIndex:
+    """The known names, prepared for search in texts."""
+
+    def __init__(self, names: DataFrame):
+        """``names`` has a column ``name``; it is read once and kept until ``release``."""
+        self.prepared = prepare_dictionary(names).persist()
+        self.lengths = run_lengths(self.prepared)
+        self.filter = name_filter(self.prepared).persist()
+
+    def release(self) -> None:
+        self.prepared.unpersist()
+        self.filter.unpersist()
+
+    def names_in(self, texts: DataFrame, key_cols: list[str], text_col: str) -> DataFrame:
+        """(key..., name) for every name whose core occurs in the text.
+
+        Word runs that the filter rules out leave no task; the others are
+        joined to the names by their exact text.
+        """
+        runs = candidates(texts, key_cols, text_col, self.lengths).withColumn("place", _filter_place(F.col("candidate")))
+        likely = (runs.withColumn("word", F.shiftright("place", 6)).join(F.broadcast(self.filter), "word")
+                  .where("shiftright(bits, CAST(place % 64 AS INT)) & 1 = 1"))
+        return (likely.select(*key_cols, "candidate").join(self.prepared.select(F.col("core").alias("candidate"), "name"), "candidate")
+                .select(*key_cols, "name").distinct())
+
+
+def with_known_name_hits(df: DataFrame, text_cols: list[str], index: NameIndex) -> DataFrame:
+    """Add ``_hits``, the pattern of the known names in a row's texts (null when there are none), to ``df``.
 
     Rows are keyed by a hash of their text columns, so repeated texts are
     searched once and share their hits, and all text columns of a row share one
-    regex (a name that occurs only in another column simply finds no match).
-    Names inside emails and phones do no harm, as the regex is applied between
+    pattern (a name that occurs only in another column simply finds no match).
+    Names inside emails and phones do no harm, as the pattern is applied between
     those spans. Rows without text are keyed by their other columns and match
     nothing, so they spread over all tasks of the join.
     """
@@ -186,30 +243,9 @@ def with_known_name_hits(df: DataFrame, text_cols: list[str], scrubber: TextScru
     hashable = [c for c, kind in df.dtypes if "map<" not in kind]
     keyed = df.select("*", F.when(has_text, first).otherwise(F.xxhash64(*hashable)).alias("_tk1"),
                       F.when(has_text, second).alias("_tk2"))
-    if not lengths:
+    if not index.lengths:
         return keyed.withColumn("_hits", F.lit(None).cast("string"))
     texts = keyed.where(F.col("_tk2").isNotNull()).select(*TEXT_KEY_COLS, *text_cols).dropDuplicates(TEXT_KEY_COLS)
     texts = texts.select(*TEXT_KEY_COLS, F.explode(F.array_compact(F.array(*text_cols))).alias("_t"))
-    names = known_name_names(texts, TEXT_KEY_COLS, "_t", prepared_dictionary, lengths, first_words)
-    hits = names.groupBy(*TEXT_KEY_COLS).agg(hits_regex(F.collect_set("name")).alias("_hits"))
+    hits = index.names_in(texts, TEXT_KEY_COLS, "_t").groupBy(*TEXT_KEY_COLS).agg(hits_regex(F.collect_set("name")).alias("_hits"))
     return keyed.join(hits, TEXT_KEY_COLS, "left")
-
-
-def known_name_names(texts: DataFrame, key_cols: list[str], text_col: str,
-                     prepared_dictionary: DataFrame, lengths: list[int],
-                     first_words: DataFrame | None = None) -> DataFrame:
-    """(key..., name) for every dictionary name whose core occurs in the text.
-
-    With ``first_words`` (the distinct first words of the names, of a checked
-    size), candidates whose first word starts no name are dropped by a
-    broadcast semi-join in the same stage, so only plausible runs reach the
-    exchange of a dictionary too large to broadcast.
-    """
-    cands = candidates(texts, key_cols, text_col, lengths)
-    if first_words is not None:
-        cands = (cands.withColumn("first_word", F.regexp_extract(F.col("candidate"), ALNUM_RUN, 0))
-                 .join(F.broadcast(first_words.select("first_word")), "first_word", "left_semi")
-                 .drop("first_word"))
-    return (cands.join(prepared_dictionary.select(F.col("core").alias("candidate"), "name"), "candidate")
-            .select(*key_cols, "name").distinct())
-

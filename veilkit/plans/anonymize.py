@@ -34,7 +34,7 @@ from veilkit.operators import detection as det
 from veilkit.operators.fields import INTEGER_TYPES, column_fields, field_values, leaf_fields, spread
 from veilkit.operators.nested import leaf_count, rewrite
 from veilkit.operators.sampling import sample_values
-from veilkit.operators.scrub import TextScrubber, dictionary_stats, prepare_dictionary, with_known_name_hits
+from veilkit.operators.scrub import NameIndex, TextScrubber, with_known_name_hits
 from veilkit.plans.writer import assert_not_source, is_complete, read_small_text, write_small_text, write_table
 from veilkit.sources.catalog import DOCUMENT_TABLES, DatasetSpec
 
@@ -67,9 +67,7 @@ class Anonymizer:
         self.entity_vote = entity_vote
         self._detection = None
         self._plan = None
-        self._dictionary = None
-        self._lengths = None
-        self._first_words = None
+        self._known_names = None
         self._fields = {}
 
     # -- fields, samples, detection -------------------------------------------------
@@ -165,28 +163,16 @@ class Anonymizer:
              .groupBy("name").agg(F.count(F.lit(1)).alias("cells")))
         return d.select("name", "cells", F.size(words(F.col("name"))).cast("int").alias("word_count"))
 
-    def prepared_dictionary(self) -> DataFrame:
-        if self._dictionary is None:
-            self._dictionary = prepare_dictionary(self.dictionary().select("name")).persist()
-            self._lengths, names, firsts = dictionary_stats(self._dictionary)
-            use_filter = (names > self.rules.first_word_filter_above
-                          and firsts <= self.rules.first_word_broadcast_limit)
-            self._first_words = (self._dictionary.select("first_word").distinct() if use_filter else None)
-        return self._dictionary
-
-    def first_words(self) -> DataFrame | None:
-        """Distinct first words of known names when the candidate filter is worth it, else None."""
-        self.prepared_dictionary()
-        return self._first_words
-
-    def run_lengths(self) -> list[int]:
-        self.prepared_dictionary()
-        return self._lengths
+    def known_names(self) -> NameIndex:
+        """The dictionary prepared for search; built once and kept until ``release``."""
+        if self._known_names is None:
+            self._known_names = NameIndex(self.dictionary().select("name"))
+        return self._known_names
 
     def release(self):
-        if self._dictionary is not None:
-            self._dictionary.unpersist()
-            self._dictionary = None
+        if self._known_names is not None:
+            self._known_names.release()
+            self._known_names = None
 
     # -- rewriting --------------------------------------------------------------
     def _column_rule(self, kind: str, c):
@@ -216,11 +202,9 @@ class Anonymizer:
         scrub_cols = [c for c in text_cols if passes in ("both", "free_text") or c in targets]
         hits = None
         if scrub_cols and passes != "structured" or any(c in targets for c in text_cols):
-            lengths = self.run_lengths()
-            if lengths:
+            if self.known_names().lengths:
                 # the join's exchange spreads the rows; only the candidate side needs spreading
-                df = with_known_name_hits(df, scrub_cols, self.scrubber, self.prepared_dictionary(), lengths,
-                                          first_words=self.first_words())
+                df = with_known_name_hits(df, scrub_cols, self.known_names())
                 hits = F.col("_hits")
             else:
                 df = spread(df)
@@ -315,7 +299,7 @@ class Anonymizer:
         names = [t for t in self.tables if only is None or t in only]
         self.plan()
         if any(self.text_columns(t) for t in names):
-            self.prepared_dictionary()
+            self.known_names()
         workers = max(1, min(parallel_tables, len(names)))
         with ThreadPoolExecutor(max_workers=workers) as pool:
             results = list(pool.map(lambda t: self._run_table(t, target, passes), names))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilkit.functions.keyed_hash import as_secret
-from veilkit.operators.scrub import dictionary_stats, known_name_names
+from veilkit.operators.scrub import NameIndex
 from veilkit.plans.anonymize import Anonymizer
 from veilkit.plans.writer import read_small_text, write_small_text, write_table
 from veilkit.sources.parquet import _fs_and_path, path_exists
@@ -68,7 +68,7 @@ class MonthlyTable:
     def _known_names(self) -> DataFrame:
         """The known names of the dataset, each with its keyed digest."""
         digest = as_secret(self.anonymizer.faker.secret).digest("known name", F.col("name"))
-        return self.anonymizer.prepared_dictionary().withColumn("digest", digest)
+        return self.anonymizer.known_names().prepared.withColumn("digest", digest)
 
     def _state_of_names(self) -> str:
         """Tells whether two runs know the same names."""
@@ -96,13 +96,12 @@ class MonthlyTable:
             by_folder.setdefault(state.get("names", {}).get("folder"), []).append(month)
         found = set(by_folder.pop(None, []))
         for folder, months in by_folder.items() if columns else ():
-            new = self._known_names().join(self.spark.read.parquet(folder), "digest", "left_anti")
-            lengths, _, _ = dictionary_stats(new)
-            if lengths:
+            new = NameIndex(self._known_names().join(self.spark.read.parquet(folder), "digest", "left_anti"))
+            if new.lengths:
                 texts = self.anonymizer.tables[self.table].where(self.month.isin(*months)).select(
                     self.month.alias("month"), F.explode(F.array_compact(F.array(*columns))).alias("text"))
-                named = known_name_names(texts, ["month"], "text", new, lengths)
-                found |= {r.month for r in named.select("month").distinct().collect()}
+                found |= {r.month for r in new.names_in(texts, ["month"], "text").select("month").distinct().collect()}
+            new.release()
         return found
 
     def _review(self) -> tuple[dict[str, dict], dict[str, dict]]:

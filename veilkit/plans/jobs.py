@@ -18,7 +18,7 @@ from veilkit.functions.locale_words import LOCALES
 from veilkit.operators import detection as det
 from veilkit.operators import inventory, mapping, policy, reports
 from veilkit.operators.fields import column_fields, field_values, leaf_fields, spread, union_all
-from veilkit.operators.scrub import with_known_name_hits
+from veilkit.operators.scrub import ALL_KINDS, KNOWN_NAME, NEW_NAME, framed, with_known_name_hits
 from veilkit.plans.anonymize import Anonymizer
 from veilkit.plans.writer import folder_state
 from veilkit.plans.writer import write_dataset as write_tables
@@ -219,7 +219,7 @@ def pseudonymize_phones(spark: SparkSession, root: str) -> DataFrame:
 def email_list_pseudonymize(spark: SparkSession, root: str) -> DataFrame:
     a = anonymizer(spark, root)
     c = F.col("collaborator_emails")
-    return a.tables["projects"].select("id", a.scrubber.guarded(c, a.scrubber.emails(c)).alias("collaborator_emails"))
+    return a.tables["projects"].select("id", a.scrubber.scrub(c, kinds=(EMAIL,)).alias("collaborator_emails"))
 
 
 def pseudonym_mapping(spark: SparkSession, root: str) -> DataFrame:
@@ -245,48 +245,38 @@ def name_dictionary(spark: SparkSession, root: str) -> DataFrame:
 
 # -- free text -----------------------------------------------------------------------------
 
-def _tickets_text(spark, root, body) -> DataFrame:
-    a = anonymizer(spark, root)
-    c = F.col("description")
-    return spread(a.tables["support_tickets"]).select("id", "updated_at", a.scrubber.guarded(c, body(a, c)).alias("description"))
+def _scrubbed_tickets(a: Anonymizer, kinds) -> DataFrame:
+    tickets, hits = a.tables["support_tickets"], None
+    if KNOWN_NAME in kinds:
+        tickets, hits = with_known_name_hits(tickets, ["description"], a.known_names()), F.col("_hits")
+    else:
+        tickets = spread(tickets)
+    return tickets.select("id", "updated_at", a.scrubber.scrub(F.col("description"), hits, kinds).alias("description"))
 
 
 def scrub_text_emails(spark: SparkSession, root: str) -> DataFrame:
-    return _tickets_text(spark, root, lambda a, c: a.scrubber.emails(c))
+    return _scrubbed_tickets(anonymizer(spark, root), (EMAIL,))
 
 
 def scrub_text_phones(spark: SparkSession, root: str) -> DataFrame:
-    return _tickets_text(spark, root, lambda a, c: a.scrubber.phones(c))
+    return _scrubbed_tickets(anonymizer(spark, root), (PHONE,))
 
 
 def scrub_new_names(spark: SparkSession, root: str) -> DataFrame:
-    return _tickets_text(spark, root, lambda a, c: a.scrubber.new_names(c))
-
-
-def _tickets_with_hits(a: Anonymizer) -> DataFrame:
-    return with_known_name_hits(a.tables["support_tickets"], ["description"], a.scrubber,
-                                a.prepared_dictionary(), a.run_lengths(),
-                                first_words=a.first_words())
+    return _scrubbed_tickets(anonymizer(spark, root), (NEW_NAME,))
 
 
 def scrub_known_names(spark: SparkSession, root: str) -> DataFrame:
-    a = anonymizer(spark, root)
-    c = F.col("description")
-    df = _tickets_with_hits(a)
-    return df.select("id", "updated_at",
-                     a.scrubber.guarded(c, a.scrubber.known_names(c, F.col("_hits"))).alias("description"))
+    return _scrubbed_tickets(anonymizer(spark, root), (KNOWN_NAME,))
 
 
 def scrub_text(spark: SparkSession, root: str) -> DataFrame:
-    a = anonymizer(spark, root)
-    c = F.col("description")
-    df = _tickets_with_hits(a)
-    return df.select("id", "updated_at", a.scrubber.scrub(c, F.col("_hits")).alias("description"))
+    return _scrubbed_tickets(anonymizer(spark, root), ALL_KINDS)
 
 
 def _text_cells_with_hits(a: Anonymizer) -> DataFrame:
     cells = reports.text_cells(a.tables, text_columns_of(a))
-    return with_known_name_hits(cells, ["text"], a.scrubber, a.prepared_dictionary(), a.run_lengths(), first_words=a.first_words())
+    return with_known_name_hits(cells, ["text"], a.known_names())
 
 
 def known_name_mentions(spark: SparkSession, root: str) -> DataFrame:
@@ -525,11 +515,9 @@ def residual_pii_audit(spark: SparkSession, root: str) -> DataFrame:
         F.regexp_extract_all(F.col("value"), F.lit("(?U)" + a.rules.phone_pattern), F.lit(0)))).alias("_k"))
         .join(originals.withColumnRenamed("value", "_k"), "_k", "left_semi")
         .select("table_name", "column_name", "value"))
-    named = with_known_name_hits(cells.select("table_name", "column_name", "value").distinct(), ["value"],
-                                 a.scrubber, a.prepared_dictionary(), a.run_lengths(),
-                                 first_words=a.first_words())
+    named = with_known_name_hits(cells.select("table_name", "column_name", "value").distinct(), ["value"], a.known_names())
     name_hits = named.where(F.col("_hits").isNotNull()).where(
-        F.size(F.regexp_extract_all(F.col("value"), F.col("_hits"), F.lit(0))) > 0).select(
+        framed(F.col("value")).rlike(F.col("_hits"))).select(
         "table_name", "column_name", "value")
     leaked_values = equal_hits.unionByName(pattern_hits).unionByName(name_hits).distinct()
     counts = (cells.join(leaked_values, ["table_name", "column_name", "value"], "left_semi")

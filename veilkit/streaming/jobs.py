@@ -63,17 +63,11 @@ def read_epochs(spark: SparkSession, target: str, schema) -> DataFrame:
 def scrub_descriptions_stream(spark: SparkSession, a: Anonymizer, source: str, target: str, checkpoint: str):
     """Scrub ticket descriptions as rows arrive."""
     schema = a.tables["support_tickets"].schema
-    dictionary, lengths = a.prepared_dictionary(), a.run_lengths()
+    names = a.known_names()
 
     def scrub(batch):
-        c = F.col("description")
-        if lengths:
-            batch = with_known_name_hits(batch, ["description"], a.scrubber, dictionary, lengths,
-                                         first_words=a.first_words())
-            hits = F.col("_hits")
-        else:
-            hits = None
-        return batch.select("id", "updated_at", a.scrubber.scrub(c, hits).alias("description"))
+        batch = with_known_name_hits(batch, ["description"], names)
+        return batch.select("id", "updated_at", a.scrubber.scrub(F.col("description"), F.col("_hits")).alias("description"))
 
     run_available(stream_of(spark, source, schema), epoch_writer(target, scrub), checkpoint)
     return read_epochs(spark, target, a.tables["support_tickets"].select("id", "updated_at", "description").schema)
@@ -83,7 +77,7 @@ def anonymize_stream(spark: SparkSession, a: Anonymizer, table: str, source: str
     """Rewrite a table's rows as they arrive, with the anonymizer's fixed plan."""
     schema = a.tables[table].schema
     a.plan()
-    a.prepared_dictionary()
+    a.known_names()
 
     run_available(stream_of(spark, source, schema), epoch_writer(target, lambda b: a.rewrite(table, df=b)), checkpoint)
     return read_epochs(spark, target, schema)
@@ -96,7 +90,7 @@ def current_tickets_stream(spark: SparkSession, a: Anonymizer, source: str, targ
     table = VersionedTable(spark, target)
     schema = a.tables["support_tickets"].schema
     a.plan()
-    a.prepared_dictionary()
+    a.known_names()
 
     def merge(batch: DataFrame, _epoch_id: int):
         current, _bad = current_tickets(batch)
