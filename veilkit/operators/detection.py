@@ -72,7 +72,11 @@ def detect(samples: DataFrame, rules: Rules = DEFAULT_RULES, entity_vote=None) -
     phone_kw, phone_ratio, is_phone, excluded, name_kw, vote_ratio, is_name,
     pii_type, rule.
     """
-    shares = content_shares(samples, rules, entity_vote)
+    return decide(content_shares(samples, rules, entity_vote), rules)
+
+
+def decide(shares: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Kind of each field from its ``key_name`` and the shares of its values that pass each content test."""
     kw = name_keyword_flags(F.col("key_name"), rules)
     d = shares.select(*FIELD_KEYS, "key_name", "email_ratio", "phone_ratio", "vote_ratio",
                       *[c.alias(k) for k, c in kw.items()])
@@ -99,10 +103,19 @@ def classify_by_name(meta: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     return meta.select("table_name", "column_name", pii.alias("pii_type"))
 
 
-def name_likeness(values: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Distinct values and how many of them look like a person's name, per field."""
-    distinct = values.select(*FIELD_KEYS, "value").distinct()
-    like = looks_like_name(F.col("value"), rules.name_min_chars, rules.name_max_chars,
-                           rules.name_min_words, rules.name_max_words)
+def exact_shares(values: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per field its distinct values and the shares of them that pass each content test.
+
+    The tests run where the values are read, and only 128-bit hashes of the
+    values with the outcomes are exchanged, however long the values.
+    """
+    v = F.col("value")
+    tests = {"email": starts_with_match(v, rules.email_pattern),
+             "phone": has_match(v, rules.phone_pattern) & ~v.contains("@"),
+             "vote": F.col("is_string") & looks_like_name(v, rules.name_min_chars, rules.name_max_chars,
+                                                          rules.name_min_words, rules.name_max_words)}
+    distinct = values.select(*FIELD_KEYS, "key_name", F.xxhash64(F.lit(1), v).alias("h1"), F.xxhash64(F.lit(2), v).alias("h2"),
+                             *[t.alias(n) for n, t in tests.items()]).distinct()
     return distinct.groupBy(*FIELD_KEYS).agg(
-        F.count(F.lit(1)).alias("distinct_values"), F.count_if(like).alias("name_like"))
+        F.first("key_name").alias("key_name"), F.count("*").alias("distinct_values"), F.count_if("vote").alias("name_like"),
+        *[(F.count_if(n) / F.count("*")).alias(f"{n}_ratio") for n in tests])

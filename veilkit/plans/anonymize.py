@@ -147,8 +147,12 @@ class Anonymizer:
 
     # -- dictionary -------------------------------------------------------------
     def name_values(self) -> DataFrame | None:
-        """Trimmed values of every name field of the original tables."""
-        by_path = {(t.table, t.path) for t in self.plan() if t.pii_type == NAME}
+        """Trimmed values of every field of the original tables that was detected to hold names.
+
+        A policy can have other columns rewritten like names; their values are not known people.
+        """
+        rows = self.detection().where(F.col("pii_type") == NAME).select("table_name", "column_name").collect()
+        by_path = {(r.table_name, r.column_name) for r in rows if r.column_name not in self.spec.key_columns(r.table_name)}
         flds = [f for f in self.fields() if (f.table, f.path) in by_path]
         if not flds:
             return None

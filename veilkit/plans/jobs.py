@@ -8,7 +8,7 @@ back. The secret comes from ``spark.veilkit.secret``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,15 +16,16 @@ from veilkit.config import DEFAULT_RULES, EMAIL, NAME, PHONE
 from veilkit.functions.fakes import Faker
 from veilkit.functions.locale_words import LOCALES
 from veilkit.operators import detection as det
-from veilkit.operators import inventory, mapping, policy, reports
+from veilkit.operators import inventory, mapping, policy, reports, subjects
 from veilkit.operators.fields import column_fields, field_values, leaf_fields, spread, union_all
-from veilkit.operators.scrub import ALL_KINDS, KNOWN_NAME, NEW_NAME, framed, with_known_name_hits
+from veilkit.operators.scrub import ALL_KINDS, KNOWN_NAME, NEW_NAME, TextScrubber, framed, with_known_name_hits
+from veilkit.plans import json_documents
 from veilkit.plans.anonymize import Anonymizer
 from veilkit.plans.writer import folder_state
 from veilkit.plans.writer import write_dataset as write_tables
-from veilkit.session import secret_fingerprint, session_secret, work_dir
+from veilkit.session import fresh_dir, log, secret_fingerprint, session_secret, work_dir
 from veilkit.sources.catalog import APP_DATASET, APP_SCHEMAS, CALL_LOG, DOCUMENT_TABLES, FLAT_TABLES
-from veilkit.sources.parquet import read_config_table, read_dataset
+from veilkit.sources.parquet import list_tables, read_config_table, read_dataset
 
 _CACHE: dict = {}
 
@@ -96,7 +97,13 @@ def pseudonymize_integer_phones(spark: SparkSession, root: str) -> DataFrame:
 # -- scans and inventories -------------------------------------------------------------------
 
 def scan_dataset(spark: SparkSession, root: str) -> DataFrame:
-    """Every data table of the dataset, found by listing the folder, with its row count."""
+    """Every data table of the dataset, found by listing the folder, with its row count.
+
+    Names of other tables in the folder are logged, so that a new one is not overlooked.
+    """
+    others = [t for t in list_tables(spark, root) if t not in APP_SCHEMAS and t not in APP_DATASET.config_tables]
+    if others:
+        log.warning("tables in %s that the dataset does not declare: %s", root, ", ".join(others))
     return inventory.row_counts(spark, tables_of(spark, root))
 
 
@@ -150,6 +157,18 @@ def classify_columns(spark: SparkSession, root: str) -> DataFrame:
     return _flat_detection(spark, root).select("table_name", "column_name", "pii_type", "rule")
 
 
+def detect_columns_sampled_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Kind of each column from all its values, and how often the sample leads to the same one."""
+    a = anonymizer(spark, root)
+    shares = det.exact_shares(field_values(a.tables, [f for f in a.fields(nested=False) if not f.nested]), a.rules)
+    exact = det.decide(shares, a.rules).select("table_name", "column_name", "pii_type")
+    sampled = classify_columns(spark, root).select("table_name", "column_name", F.col("pii_type").alias("sample_pii_type"))
+    both = shares.join(exact, ["table_name", "column_name"]).join(sampled, ["table_name", "column_name"], "left")
+    share = F.avg((F.col("pii_type") == F.col("sample_pii_type")).cast("double")).over(Window.partitionBy(F.lit(0)))
+    return both.select("table_name", "column_name", "distinct_values", "email_ratio", "phone_ratio",
+                       F.col("vote_ratio").alias("name_ratio"), "pii_type", "sample_pii_type", share.alias("match_share"))
+
+
 def classify_by_column_name(spark: SparkSession, root: str) -> DataFrame:
     tables = tables_of(spark, root)
     meta = spark.createDataFrame([(t, c) for t, df in tables.items() for c in df.columns],
@@ -160,7 +179,7 @@ def classify_by_column_name(spark: SparkSession, root: str) -> DataFrame:
 def profile_name_likeness(spark: SparkSession, root: str) -> DataFrame:
     tables = flat_tables(spark, root)
     flds = [f for t, df in tables.items() for f in column_fields(t, df.schema) if f.is_string]
-    likeness = det.name_likeness(field_values(tables, flds))
+    likeness = det.exact_shares(field_values(tables, flds))
     cols = spark.createDataFrame([(f.table, f.path) for f in flds], "table_name string, column_name string")
     return (cols.join(likeness, ["table_name", "column_name"], "left")
             .select("table_name", "column_name",
@@ -329,6 +348,44 @@ def flatten_team_members(spark: SparkSession, root: str) -> DataFrame:
         F.col("m.role").alias("role"))
 
 
+# -- people ------------------------------------------------------------------------------------
+
+# Records that describe one person, each with the fields that may identify them.
+PERSON_RECORDS = {"contacts": ["mail", "telefone"], "employees": ["work_email", "personal_mail"],
+                  "order_docs": ["customer.info.email", "customer.info.phone"]}
+
+
+def resolve_data_subjects(spark: SparkSession, root: str) -> DataFrame:
+    """Every address and phone number of the dataset with the person it belongs to."""
+    a = anonymizer(spark, root)
+    kinds = {(t.table, t.path) for t in a.plan() if t.pii_type in (EMAIL, PHONE)}
+    cells = field_values(a.tables, [f for f in a.fields() if (f.table, f.path) in kinds])
+    linked = [a.tables[t].select(F.array(*[F.col(c) for c in columns if (t, c) in kinds]).cast("array<string>").alias("values"))
+              for t, columns in PERSON_RECORDS.items() if t in a.tables]
+    return subjects.group_by_subject(cells, union_all(linked))
+
+
+def missed_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Known people whose names scrubbing leaves in free text because they are written differently."""
+    a = anonymizer(spark, root)
+    return subjects.missed_variants(reports.text_cells(a.tables, text_columns_of(a)), a.dictionary(), a.known_names(), a.scrubber)
+
+
+def singling_out_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Records of each flat table that the columns left untouched by anonymization still single out."""
+    a = anonymizer(spark, root)
+    tables = {t: a.tables[t] for t in a.flat_tables()}
+    columns = {t: [c for c in df.columns if c != "id" and c not in a.rewritten_columns(t)] for t, df in tables.items()}
+    return subjects.singling_out(tables, columns)
+
+
+def anonymize_document_export(spark: SparkSession, root: str) -> DataFrame:
+    """The document store's dump with personal data replaced in every field, whatever its depth."""
+    docs = spark.read.parquet(f"{root}/doc_export.parquet").select("doc_id", "collection", "body")
+    scrubber = TextScrubber(Faker(session_secret(spark), DEFAULT_RULES.locale, DEFAULT_RULES.min_phone_digits))
+    return json_documents.anonymize_documents(docs, scrubber, fresh_dir(spark, "anonymized", "document_export"))
+
+
 # -- whole-table rewrites ---------------------------------------------------------------------
 
 def anonymized_dataset(spark: SparkSession, root: str, with_policy: bool = True) -> dict[str, DataFrame]:
@@ -394,10 +451,12 @@ def anonymize_structured(spark: SparkSession, root: str) -> DataFrame:
 
 
 def anonymize_free_text(spark: SparkSession, root: str) -> DataFrame:
-    """Second pass only: free-text columns scrubbed and written; changed cells per column."""
-    a = anonymizer(spark, root)
-    report = a.run(_target(spark, root, "free_text"), passes="free_text")
-    return report.where(F.col("table_name").isNotNull()).select(
+    """Second pass: cells of each free-text column that it changes after the first pass.
+
+    Both passes are one rewrite, so the written tables hold the changes of both.
+    """
+    report = change_report(spark, root)
+    return report.where((F.col("pass") == "free_text") & F.col("table_name").isNotNull()).select(
         "table_name", "column_name", F.col("cells").alias("changed_cells"))
 
 
@@ -422,7 +481,6 @@ def write_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 def _aligned(orig: DataFrame, out: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Original and output rows paired by key and position within the key."""
-    from pyspark.sql import Window
     w = Window.partitionBy(*keys).orderBy(*keys)
     o = orig.withColumn("_pos", F.row_number().over(w))
     n = out.select(*[F.col(c).alias(c if c in keys else "__out__" + c) for c in out.columns]) \
@@ -569,7 +627,6 @@ def cross_table_links_check(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_raw_tables(spark: SparkSession, root: str) -> DataFrame:
     from veilkit.sources.catalog import APP_CONFIG_SCHEMAS
-    from veilkit.sources.parquet import list_tables
     found = list_tables(spark, root)
     documented = {**APP_SCHEMAS, **APP_CONFIG_SCHEMAS}
     frames = []
@@ -614,11 +671,11 @@ def ingest_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_anonymized_tickets(spark: SparkSession, root: str) -> DataFrame:
     """Anonymized current tickets up to a cutoff, then a newer batch merged in by id."""
-    from veilkit.plans.upsert import VersionedTable
+    from veilkit.plans.upsert import MergedTable
     a = anonymizer(spark, root)
     raw = a.tables["support_tickets"]
     cutoff = F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")
-    target = VersionedTable(spark, _target(spark, root, "current_tickets"))
+    target = MergedTable(spark, _target(spark, root, "current_tickets"))
     before, _ = current_tickets(raw.where(F.col(TICKET_VERSION) < cutoff))
     target.merge_latest(a.rewrite("support_tickets", df=before), TICKET_KEY, TICKET_VERSION)
     batch, _ = current_tickets(raw.where(F.col(TICKET_VERSION) >= cutoff))
@@ -644,7 +701,6 @@ def incremental_anonymize_tickets(spark: SparkSession, root: str) -> DataFrame:
 # -- streams ----------------------------------------------------------------------------------
 
 def _stream_dirs(spark, name):
-    from veilkit.session import fresh_dir
     base = fresh_dir(spark, "streams", name)
     return f"{base}/out", f"{base}/checkpoint"
 

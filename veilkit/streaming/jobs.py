@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from veilkit.operators.reports import pii_flags
 from veilkit.operators.scrub import with_known_name_hits
 from veilkit.plans.anonymize import Anonymizer
-from veilkit.plans.upsert import VersionedTable
+from veilkit.plans.upsert import MergedTable
 from veilkit.sources.parquet import discover_dataset, path_exists
 
 
@@ -87,7 +87,7 @@ def current_tickets_stream(spark: SparkSession, a: Anonymizer, source: str, targ
                            key: str = "id", version: str = "updated_at"):
     """Keep an anonymized current-state table: per key, the newest version seen so far."""
     from veilkit.plans.jobs import current_tickets
-    table = VersionedTable(spark, target)
+    table = MergedTable(spark, target)
     schema = a.tables["support_tickets"].schema
     a.plan()
     a.known_names()
