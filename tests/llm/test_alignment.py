@@ -7,7 +7,7 @@ import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
-from veilkit.llm.alignment import PieceTokens, RankTokens, align_documents, common_ends, links
+from veilkit.llm.alignment import PieceTokens, RankTokens, align_documents, links
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 TEXTS = ["", None, " ", "one text", "one text, and one more", "antidisestablishmentarianism  \t\n x", "<|endoftext|> is text, <s> too",
@@ -80,7 +80,7 @@ def test_links_are_all_overlaps():
     for _ in range(300):
         size = rng.randint(1, 12)
         a, b = [np.array(sorted({*rng.sample(range(1, size + 1), rng.randint(0, size)), size})) for _ in range(2)]
-        found = list(zip(*[x.tolist() for x in links(a, b, *common_ends(a.tolist(), b.tolist()))]))
+        found = list(zip(*[x.tolist() for x in links(a, b)]))
         spans = [list(zip([0, *x[:-1].tolist()], x.tolist())) for x in (a, b)]
         assert found == [(i, j) for i, (s, e) in enumerate(spans[0]) for j, (t, f) in enumerate(spans[1]) if s < f and t < e]
 

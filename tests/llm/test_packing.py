@@ -11,14 +11,13 @@ from tokenizers import Tokenizer
 from veilkit.llm.packing import best_fit_decreasing, fewest_sequences, pack_documents, read_tokenizer, token_ids
 
 FOLDER = os.environ["TOKENIZER_DIR"]
-TEXTS = ["", None, "Hello  world\n\n it's 12½ ²x", "<|endoftext|> is text", "   tab\t", "日本語 🙂🙂 ñandú ÉCOLE",
+TEXTS = ["", None, "Hello  world\n\n it's 12½ ²x", "<|endoftext|> starts", "in <|endoftext|><|endoftext|>the middle", "ends\n <|endoftext|>", "<|endoftext|",  "   tab\t", "日本語 🙂🙂 ñandú ÉCOLE",
          "word " * 3000, "x" * 9000]
 
 
 @pytest.fixture(scope="module")
 def plain():
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
 
 

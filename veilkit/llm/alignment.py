@@ -1,9 +1,10 @@
 """Alignment of two tokenizers: which tokens of one cover the same bytes as tokens of the other.
 
-Both tokenizers cut the same bytes. The ends of their tokens go into one
-dictionary each; ends found in both cut the two id lists into groups, the
-smallest stretches that both tokenizers agree on. Two tokens are linked if their
-bytes overlap, and a pair of ids counts the documents that hold it linked.
+Both tokenizers cut the same bytes. A dictionary from the ends of one tokenizer's
+tokens to their index is looked up with the ends of the other's. Ends found in
+both cut the two id lists into groups, the smallest stretches that both
+tokenizers agree on. Two tokens are linked if their bytes overlap, and a pair of
+ids counts the documents that hold it linked.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Callable, Iterator
-from itertools import count
+from itertools import count, repeat
 
 import numpy as np
 import pandas as pd
@@ -21,8 +22,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilkit.llm.components import checkpointed
 from veilkit.llm.packing import read_tokenizer
+from veilkit.operators.components import checkpointed
 from veilkit.session import fresh_dir
 
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"  # what a piece holds in place of a space
@@ -37,8 +38,8 @@ class RankTokens:
         self.bytes = [self.tokenizer.decode_single_token_bytes(k) for k in range(self.tokenizer.n_vocab)]
         self.lengths = np.array([len(b) for b in self.bytes])
 
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        return (self.tokenizer.encode_to_numpy(" " + t, allowed_special=set(), disallowed_special=()) for t in texts)
+    def encode(self, texts: list[str]) -> Iterator[list[int]]:
+        return (self.tokenizer.encode_ordinary(" " + t) for t in texts)
 
 
 class PieceTokens:
@@ -50,34 +51,28 @@ class PieceTokens:
         self.bytes = [bytes([int(p[1:-1], 16)]) if self.tokenizer.is_byte(k) else p.replace(SPACE, " ").encode() for k, p in enumerate(pieces)]
         self.lengths = np.array([len(b) for b in self.bytes])
 
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        return (np.array(ids, np.int64) for ids in self.tokenizer.encode(texts, num_threads=1))
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return self.tokenizer.encode(texts, num_threads=1)
 
 
 def common_ends(a_ends: list[int], b_ends: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """For each byte offset where a token of both ends, in order: how many tokens of each end by then."""
-    a_index, b_index = dict(zip(a_ends, count(1))), dict(zip(b_ends, count(1)))
-    shared = sorted(a_index.keys() & b_index.keys())
-    return (np.fromiter(map(a_index.__getitem__, shared), np.int64, len(shared)),
-            np.fromiter(map(b_index.__getitem__, shared), np.int64, len(shared)))
+    a_index = dict(zip(a_ends, count(1)))
+    found = np.fromiter(map(a_index.get, b_ends, repeat(0)), np.int64, len(b_ends))
+    return found[found > 0], np.flatnonzero(found) + 1
 
 
-def links(a_ends: np.ndarray, b_ends: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def links(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(index in A, index in B) of every two tokens whose bytes overlap, in order.
 
-    A group with one token on either side links that token with all of the
-    other side. In other groups each stretch between two neighbouring ends
-    belongs to one link.
+    The bytes between two neighbouring ends, of either tokenizer, belong to one
+    link. Where both have an end, all links of the group before it are complete.
     """
-    a_size, b_size = np.diff(a_cuts, prepend=0), np.diff(b_cuts, prepend=0)
-    if not ((a_size > 1) & (b_size > 1)).any():
-        per_group = np.maximum(a_size, b_size)
-        group = np.repeat(np.arange(len(per_group)), per_group)
-        within = np.arange(len(group)) - np.repeat(np.cumsum(per_group) - per_group, per_group)
-        return ((a_cuts - a_size)[group] + np.minimum(within, a_size[group] - 1),
-                (b_cuts - b_size)[group] + np.minimum(within, b_size[group] - 1))
-    ends = np.union1d(a_ends, b_ends)
-    return np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
+    is_end = np.zeros((2, int(a_ends[-1]) + 1), bool)
+    is_end[0, a_ends], is_end[1, b_ends] = True, True
+    ends = np.flatnonzero(is_end[0] | is_end[1])
+    before = is_end[:, ends]
+    return tuple(np.cumsum(before, axis=1) - before)
 
 
 class Writer:
@@ -102,17 +97,18 @@ ALIGNED = pa.schema([("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.i
 NOTHING = (0, 0, 0, 0, "", [], [])
 
 
-def align(text: str | None, a_tokens: RankTokens, b_tokens: PieceTokens, a: np.ndarray, b: np.ndarray, writer: Writer) -> tuple:
+def align(text: str | None, a_tokens: RankTokens, b_tokens: PieceTokens, a: list[int], b: list[int], writer: Writer) -> tuple:
     """The values of ``ALIGNED`` for a text and its ids; nothing for texts that a tokenizer doesn't give back."""
     if not text:
         return NOTHING
     whole = b" " + text.encode()
-    if b"".join(map(a_tokens.bytes.__getitem__, a.tolist())) != whole or b"".join(map(b_tokens.bytes.__getitem__, b.tolist())) != whole:
+    if any(b"".join(map(tokens.bytes.__getitem__, ids)) != whole for tokens, ids in ((b_tokens, b), (a_tokens, a))):
         return NOTHING
+    a, b = np.array(a), np.array(b)
     a_ends, b_ends = np.cumsum(a_tokens.lengths[a]), np.cumsum(b_tokens.lengths[b])
     a_cuts, b_cuts = common_ends(a_ends.tolist(), b_ends.tolist())
-    from_a, to_b = links(a_ends, b_ends, a_cuts, b_cuts)
-    pairs, times = np.unique(a[from_a].astype(np.int64) * PAIR_BASE + b[to_b], return_counts=True)
+    from_a, to_b = links(a_ends, b_ends)
+    pairs, times = np.unique(a[from_a] * PAIR_BASE + b[to_b], return_counts=True)
     groups = hashlib.sha256(writer.write(a, b, a_cuts, b_cuts).encode()).hexdigest()
     return len(a), len(b), len(a_cuts), len(from_a), groups, pairs, times.astype(np.int32)
 

@@ -19,7 +19,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from veilkit.llm.components import checkpointed, connected_components
+from veilkit.operators.components import checkpointed, connected_components
 from veilkit.llm.fingerprints64 import fingerprint_hex, simhash_column
 
 _THIRDS = (range(0, 21), range(21, 42), range(42, 64))

@@ -22,24 +22,28 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veilkit.llm.components import checkpointed
+from veilkit.operators.components import checkpointed
 
 # How the vocabulary splits text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
 _PIECES = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                               ("ids_crc32", pa.int64())]))
 
 
 def read_tokenizer(path: str) -> tiktoken.Encoding:
-    """A byte-level BPE tokenizer from a file of ranks; special tokens in texts are ordinary text."""
+    """A byte-level BPE tokenizer from a file of ranks, with the id after them for ``END_OF_TEXT``."""
     with open(path, "rb") as lines:
         ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def token_ids(tokenizer: tiktoken.Encoding, text: str, separator: int = 0) -> np.ndarray:
-    """Ids of a text and the separator after it, as little-endian unsigned 32-bit integers."""
-    ids = tokenizer.encode_to_numpy(text, disallowed_special=())
+    """Ids of a text and the separator after it, as little-endian unsigned 32-bit integers.
+
+    ``END_OF_TEXT`` in a text is one token, as it is for the tokenizer's own library.
+    """
+    ids = tokenizer.encode_to_numpy(text, allowed_special="all")
     return np.append(ids, separator).astype("<u4")
 
 

@@ -18,17 +18,19 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veilkit.functions.text import before_each, let
+
 SECRET_WORDS = ("token", "secret", "password", "passwd", "pwd", "api[_-]?key", "access[_-]?key", "credential",
                 "auth(?!ors?(?![a-z])|orit)",  # not author, authority
                 "bearer", "private[_-]?key")
 HARMLESS_WORDS = ("commit", "sha[0-9]*", "md5", "checksum", "hash", "digest", "uuid", "guid", "revision", "etag",
                   "integrity", "build", "version", "order", "isbn", "parcel", "example", "placeholder", "file", "url")
 DICTIONARY = ("access", "account", "admin", "answer", "api", "application", "button", "change", "client", "color",
-              "column", "config", "content", "count", "customer", "data", "default", "document", "download", "element",
-              "error", "event", "example", "field", "file", "form", "from", "function", "group", "handler", "header",
+              "column", "config", "content", "count", "customer", "data", "default", "disabled", "document", "download", "element",
+              "enabled", "error", "event", "example", "field", "file", "form", "from", "forgotten", "function", "group", "handler", "header",
               "here", "image", "index", "insert", "item", "key", "label", "language", "length", "list", "long", "main",
-              "manager", "message", "method", "model", "name", "number", "object", "order", "page", "parameter",
-              "password", "path", "product", "project", "report", "request", "response", "result", "sample", "secret",
+              "manager", "message", "method", "model", "name", "number", "object", "optional", "order", "page", "parameter",
+              "password", "path", "product", "project", "protected", "report", "request", "required", "response", "result", "sample", "secret",
               "select", "server", "service", "session", "size", "start", "state", "string", "system", "table", "test",
               "text", "time", "title", "token", "type", "update", "user", "value", "version", "with", "your")
 
@@ -38,13 +40,17 @@ _SETTING = (r"(?i:(?<![a-z0-9_-])(?>[a-z0-9_-]*?(?:" + "|".join(SECRET_WORDS) +
 _VALUE = r"[^\s\"'<>|,;]{6,}"
 # A value that is a setting itself, as in nested ones, or a key block is left to its own pattern.
 _KEY = _SETTING + r"(?![\[({]*" + _SETTING + _VALUE + r"|-----BEGIN )"
+# The user before a password in the address of a service.
+_USER = r"(?<=://)[^\s/:@\"'<>]*+:"
+_LOGIN = r"[^\s/@\"'<>]{3,}+(?=@)"
 CANDIDATE = "|".join([
     r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
     _KEY + _VALUE,
+    _USER + _LOGIN,
     r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}",
 ])
 FEATURES = ("length", "transitions", "digits", "distinct", "dictionary", "secret_word", "harmless_word", "assigned",
-            "secret_path", "harmless_path")
+            "password_word", "login", "secret_path", "harmless_path")
 
 
 def _feature_sql(value: str, before: str, after: str, path: str) -> list[str]:
@@ -57,11 +63,13 @@ def _feature_sql(value: str, before: str, after: str, path: str) -> list[str]:
         f"CAST(least(200, length({value})) AS DOUBLE)",
         f"regexp_count({value}, r'[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+') / {size}",
         f"regexp_count({value}, r'[0-9]') / {size}",
-        f"size(array_distinct(split(left({value}, 200), ''))) / least(64, {size})",
+        f"size(array_distinct(split({value}, ''))) / least(64, {size})",
         f"1 - length(regexp_replace(lower({value}), r'{words}', '')) / {size}",
         flag(f"lower({before})", "(" + "|".join(SECRET_WORDS) + ")"),
-        flag(beside, r"\b(" + "|".join(HARMLESS_WORDS) + r")\b"),
+        flag(beside, r"\b(" + "|".join(HARMLESS_WORDS) + r")\b(?!://)"),
         flag(before, r"[:=]\s*[\x22\x27]?$"),
+        flag(f"lower({before})", r"(password|passwd|pwd)[a-z0-9_-]*[\x22\x27]?\s*[:=]\s*[\x22\x27]?$"),
+        flag(before, r"://[^\s/]*:$"),
         flag(f"lower({path})", "(config|env|deploy|prod|secret|credential)"),
         flag(f"lower({path})", "(test|example|sample|fixture|doc|vendor|lock)"),
     ]
@@ -80,22 +88,34 @@ def labelled_findings(spark: SparkSession) -> DataFrame:
         "uuid": "regexp_replace(md5(k), '^(.{8})(.{4})(.{4})(.{4})(.{12})$', '$1-$2-$3-$4-$5')",
         "name": f"array_join(transform(array(7, 31, 59), p -> array({', '.join(map(repr, DICTIONARY))})"
                 f"[(n * p + p) % {len(DICTIONARY)}]), '_')",
+        "state": f"element_at(array({', '.join(map(repr, DICTIONARY))}), n % {len(DICTIONARY)} + 1)",
         "word": "translate(left(md5(k), 12), '0123456789', 'aeioulnrst')",
         "long_word": "translate(left(sha1(k), 24), '0123456789', 'aeioulnrst')",
-        "number": "left(translate(sha1(k), 'abcdef', '123456'), 24)", "filler": "repeat(substr('x0-=_*', n % 6 + 1, 1), 20 + n % 30)",
+        "number": "left(translate(sha1(k), 'abcdef', '123456'), 24)",
+        "count": "concat(1 + n % 9, left(translate(sha1(k), 'abcdef', '000000'), 5 + n % 6))", "filler": "repeat(substr('x0-=_*', n % 6 + 1, 1), 20 + n % 30)",
     }
     rows = []
     for secret, kinds, befores, afters, paths in [
         (1, ("hex32", "hex40", "hex64", "base64", "key", "password"),
-         ('token = "', "password: ", "secret='", "api_key=", "Authorization: Bearer ", "my access key is ", 'auth "'),
-         ('"', " and then", ""), ("src1", "config/app.env", "deploy/prod.yaml", "tests/data.py", "")),
+         ('token = "', "password: ", "secret='", "api_key=", "Api-Key: ", "Authorization: Bearer ", "my access key is ", 'auth "'),
+         ('"', " and then", "", "' https://files.example"), ("src1", "config/app.env", "deploy/prod.yaml", "tests/data.py", "")),
         (1, ("key", "base64"), ("use ", "", "of the "), ("", " for this"), ("src2", "notes.txt", "config/app.env")),
+        (1, ("word", "password", "hex32"), ("password: ", "password=", 'db_passwd = "', "pwd: "), ("", '"', " and then"),
+         ("src1", "config/app.env", "docs/example.md", "")),
+        (1, ("word", "password", "hex32", "count"), ("postgres://admin:", "https://user:", "connect to mongodb://root:"),
+         ("@db.internal:5432/app", "@10.0.0.1"), ("src1", "config/app.env", "docs/example.md", "")),
+        (0, ("count",), ("max_tokens=", "maxTokens: ", "token_count: ", '"auth_timeout": ', "secret_version = ", "token: "),
+         ("", ",", " of"), ("src1", "config/app.env", "docs/example.md", "")),
         (0, ("hex32", "hex40", "hex64", "uuid", "base64", "number"),
-         ("commit ", "sha256: ", "md5=", "checksum of the file ", "uuid: ", "revision ", "order "),
+         ("commit ", "sha256: ", "md5=", "checksum of the file ", "uuid: ", "revision ", "order ", "parent ", "id "),
          (" was merged", "", " file"), ("src1", "package.lock", "docs/changes.md", "config/app.env")),
-        (0, ("uuid", "number"), ("see ", "", "the "), ("", " of the"), ("src3", "notes.txt")),
+        (0, ("uuid", "number", "hex32", "hex40", "hex64"), ("see ", "", "the "), ("", " of the"),
+         ("src1", "notes.txt", "docs/changes.md", "config/app.env")),
+        (0, ("state",), ("password: ", "password=", "db_passwd: ", "auth: ", "token: "), ("", '"', " for this"),
+         ("src1", "config/app.env", "docs/example.md", "")),
+        (0, ("name", "filler"), ("password: ", "pwd="), ("", " of", '"'), ("src4", "config/app.env", "tests/data.py")),
         (0, ("name", "word", "filler", "long_word"),
-         ("password: ", 'token = "', "secret=", "call ", "", "in the "), ("", " of", '"'),
+         ("the secret: ", 'token = "', "secret=", "call ", "", "in the "), ("", " of", '"'),
          ("src4", "docs/example.md", "config/app.env", "tests/data.py")),
     ]:
         rows += [(made_by, before, after, path, secret) for made_by in kinds for before in befores
@@ -129,6 +149,46 @@ def train_forest(findings: DataFrame, trees: int = 25, depth: int = 6) -> str:
     return f"({' + '.join(votes)}) / {len(votes)}"
 
 
+def _free_names(docs: DataFrame, *names: str) -> list[str]:
+    """Column names that the documents don't have yet."""
+    free = []
+    for name in names:
+        while name in docs.columns:
+            name = "_" + name
+        free.append(name)
+    return free
+
+
+def _with_pieces(docs: DataFrame, text_col: str, path_col: str | None, pieces: str, labelled: DataFrame | None) -> DataFrame:
+    """Add each text as pieces (gap, value, score): the text before a candidate, the candidate, and its score.
+
+    The last piece is the rest of the text, with a null value. Arrays that are
+    read per element are bound first: a filter on the result may repeat these
+    expressions, but then doesn't repeat them for every element.
+    """
+    forest = train_forest(labelled if labelled is not None else labelled_findings(docs.sparkSession))
+    text, path, hits, gaps = _free_names(docs, "_scan_text", "_scan_path", "_scan_hits", "_scan_gaps")
+    key = "r'^(?:" + f"{_KEY}(?={_VALUE})|{_USER.removeprefix('(?<=://)')}(?={_LOGIN.removesuffix('(?=@)')}$)".replace("'", r"\x27") + ")'"
+    features = ", ".join(_feature_sql("f.value", "f.before", "f.after", path))
+    return (
+        docs.withColumn(text, F.coalesce(F.col(text_col).cast("string"), F.lit("")))
+        .withColumn(path, F.coalesce(F.col(path_col).cast("string"), F.lit("")) if path_col else F.lit(""))
+        .withColumn(hits, F.regexp_extract_all(F.col(text), F.lit(CANDIDATE), F.lit(0)))
+        .withColumn(gaps, F.when(F.size(hits) > 0, F.split(F.col(text), CANDIDATE, -1)).otherwise(F.array(F.col(text))))
+        .withColumn(pieces, F.expr(f"""
+            transform(array(struct({hits} AS hits, {gaps} AS gaps)), s -> transform(s.gaps, (gap, i) -> struct(
+                concat(gap, coalesce(regexp_extract(get(s.hits, i), {key}, 0), '')) AS gap,
+                regexp_replace(get(s.hits, i), {key}, '') AS value,
+                left(get(s.gaps, i + 1), 25) AS after)))[0]"""))
+        .withColumn(pieces, F.expr(f"""
+            transform({pieces}, p -> struct(p.gap, p.value, right(p.gap, 40) AS before, p.after))"""))
+        .withColumn(pieces, F.expr(f"""
+            transform({pieces}, f -> struct(f.gap, f.value, IF(f.value IS NULL, NULL, array({features})) AS x))"""))
+        .withColumn(pieces, F.expr(f"""
+            transform({pieces}, f -> struct(f.gap, f.value, IF(f.value IS NULL, NULL, {forest}) AS score))"""))
+        .drop(text, path, hits, gaps))
+
+
 def with_findings(docs: DataFrame, text_col: str = "text", path_col: str | None = "source",
                   findings_col: str = "findings", labelled: DataFrame | None = None) -> DataFrame:
     """Add all candidates of each text with their scores, in the order of the text.
@@ -137,47 +197,23 @@ def with_findings(docs: DataFrame, text_col: str = "text", path_col: str | None
     ``score``, the share of trees that call it a secret. Null and empty texts
     have none; a null path says nothing.
     """
-    forest = train_forest(labelled if labelled is not None else labelled_findings(docs.sparkSession))
-    names = []
-    for name in ("text", "path", "hits", "gaps", "found"):
-        name = "_scan_" + name
-        while name in docs.columns:
-            name = "_" + name
-        names.append(name)
-    text, path, hits, gaps, found = names
-    pattern = F.lit(CANDIDATE)
-    key = "r'^" + f"{_KEY}(?={_VALUE})".replace("'", r"\x27") + "'"
-    features = ", ".join(_feature_sql("f.value", "f.before", "f.after", path))
-    return (
-        docs.withColumn(text, F.coalesce(F.col(text_col).cast("string"), F.lit("")))
-        .withColumn(path, F.coalesce(F.col(path_col).cast("string"), F.lit("")) if path_col else F.lit(""))
-        .withColumn(hits, F.regexp_extract_all(F.col(text), pattern, F.lit(0)))
-        .withColumn(gaps, F.when(F.size(hits) > 0, F.split(F.col(text), CANDIDATE, -1)))
-        .withColumn(found, F.expr(f"""
-            transform({hits}, (hit, i) -> struct(
-                regexp_replace(hit, {key}, '') AS value,
-                right(concat({gaps}[i], regexp_extract(hit, {key}, 0)), 40) AS before,
-                left({gaps}[i + 1], 25) AS after,
-                aggregate(slice({hits}, 1, i), 0, (n, h) -> n + length(h))
-                    + aggregate(slice({gaps}, 1, i + 1), 0, (n, g) -> n + length(g))
-                    + length(regexp_extract(hit, {key}, 0)) AS start))"""))
-        .withColumn(found, F.expr(f"transform({found}, f -> struct(f.start, f.value, array({features}) AS x))"))
-        .withColumn(findings_col, F.expr(f"""
-            transform({found}, f -> struct(f.start, length(f.value) AS length, f.value, {forest} AS score))"""))
-        .drop(*names))
+    pieces, = _free_names(docs, "_scan_pieces")
+
+    def placed(pieces):
+        starts = before_each(F.transform(pieces, lambda p: F.length(p["gap"]) + F.coalesce(F.length(p["value"]), F.lit(0))))
+        return F.filter(F.zip_with(pieces, starts, lambda p, start: F.struct(
+            (start + F.length(p["gap"])).cast("int").alias("start"), F.length(p["value"]).alias("length"), p["value"].alias("value"),
+            p["score"].alias("score"))), lambda f: f["value"].isNotNull())
+
+    # bound once: texts can hold very many candidates
+    return _with_pieces(docs, text_col, path_col, pieces, labelled).withColumn(findings_col, let(F.col(pieces), placed)).drop(pieces)
 
 
 def mask_secrets(docs: DataFrame, text_col: str = "text", path_col: str | None = "source", mask: str = "[secret]",
                  least: float = 0.5) -> DataFrame:
     """The documents with every finding of at least the given score replaced by the mask; all other text stays."""
-    column = "_findings"
-    while column in docs.columns:
-        column = "_" + column
-    masked = F.expr(f"""
-        aggregate(filter({column}, f -> f.score >= {float(least)!r}D),
-                  struct('' AS done, 0 AS at),
-                  (a, f) -> struct(concat(a.done, substring(`{text_col}`, a.at + 1, f.start - a.at), '{mask}') AS done,
-                                   f.start + f.length AS at),
-                  a -> concat(a.done, substring(`{text_col}`, a.at + 1)))""")
-    return (with_findings(docs, text_col, path_col, column)
-            .withColumn(text_col, F.when(F.size(column) > 0, masked).otherwise(F.col(text_col))).select(*docs.columns))
+    pieces, = _free_names(docs, "_scan_pieces")
+    masked = F.array_join(F.transform(pieces, lambda p: F.concat(
+        p["gap"], F.when(p["score"] >= least, mask).otherwise(F.coalesce(p["value"], F.lit(""))))), "")
+    return (_with_pieces(docs, text_col, path_col, pieces, None)
+            .withColumn(text_col, F.when(F.size(pieces) > 1, masked).otherwise(F.col(text_col))).select(*docs.columns))
