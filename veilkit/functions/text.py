@@ -104,8 +104,11 @@ def before_each(values: Column, combine=lambda total, value: total + value, chun
         starts = within(F.transform(chunks, lambda c: c["total"]))["out"]
         return F.flatten(F.zip_with(chunks, starts, lambda c, start: F.transform(c["out"], lambda v: combine(start, v))))
 
-    firsts = F.when(F.size(values) > 0, F.sequence(F.lit(1), F.size(values), F.lit(chunk))).otherwise(F.array().cast("array<int>"))
-    return let(F.transform(firsts, lambda k: within(F.slice(values, k, chunk))), join)
+    def chunks(numbers):
+        firsts = F.when(F.size(numbers) > 0, F.sequence(F.lit(1), F.size(numbers), F.lit(chunk))).otherwise(F.array().cast("array<int>"))
+        return let(F.transform(firsts, lambda k: within(F.slice(numbers, k, chunk))), join)
+
+    return let(values, chunks)
 
 
 def spans(text: Column, pattern: Column) -> Column:
