@@ -575,7 +575,7 @@ def residual_pii_audit(spark: SparkSession, root: str) -> DataFrame:
         .select("table_name", "column_name", "value"))
     named = with_known_name_hits(cells.select("table_name", "column_name", "value").distinct(), ["value"], a.known_names())
     name_hits = named.where(F.col("_hits").isNotNull()).where(
-        framed(F.col("value")).rlike(F.col("_hits"))).select(
+        F.regexp_like(framed(F.col("value")), F.col("_hits"))).select(
         "table_name", "column_name", "value")
     leaked_values = equal_hits.unionByName(pattern_hits).unionByName(name_hits).distinct()
     counts = (cells.join(leaked_values, ["table_name", "column_name", "value"], "left_semi")
