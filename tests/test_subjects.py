@@ -1,12 +1,15 @@
 """People and what tells them apart: each job against a plain version of it over whole tables."""
 
+import hashlib
 import re
 import unicodedata
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 import bruteforce as bf
+from helpers import rows_of
 from veilkit.operators.components import connected_components
 from veilkit.operators.subjects import group_by_subject, identifiers
 from veilkit.plans import jobs
@@ -126,3 +129,56 @@ def test_ticket_versions_are_one_record_and_empty_tables_have_no_size(spark):
     rows = spark.createDataFrame([(1, "a"), (1, "b"), (1, "b"), (2, "b"), (3, None), (3, None)], "id long, status string")
     found = singling_out({"t": rows, "none": rows.limit(0)}, {"t": ["status"], "none": ["status"]})
     assert {tuple(r) for r in found.collect()} == {("t", 3, 3, 1, 2), ("none", 0, 0, None, 0)}
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_located_data_equal_a_plain_search(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    a = jobs.anonymizer(spark, root)
+    subject = {r.identifier: r.subject for r in jobs.resolve_data_subjects(spark, root).collect()}
+    read = {(t.table, t.path) for t in a.plan() if t.pii_type in ("email", "phone")}
+    expected = Counter()
+    for table, df in a.tables.items():
+        for f in a.fields():
+            if f.table == table and (table, f.path) in read:
+                for key, values in df.select(df.columns[0], f.values()).collect():
+                    for i in (i for v in values or [] for i in plain_identifiers(v)):
+                        expected[subject[i], table, f.path, key and str(key)] += 1
+        for column in a.text_columns(table):
+            if (table, column) not in read:
+                for key, text in df.select(df.columns[0], column).where(f"{column} IS NOT NULL").collect():
+                    for p in bf.pieces(text, [bf.email_finder, bf.phone_finder]):
+                        found = p if isinstance(p, str) else p[2].lower() if p[0] == "email" else re.sub("[^0-9]", "", p[2])
+                        if not isinstance(p, str) and found in subject:
+                            expected[subject[found], table, column, key and str(key)] += 1
+    got = {tuple(r)[:4]: r.hits for r in jobs.locate_subject_data(spark, root).collect()}
+    assert got == expected and {k[0] for k in got} == set(subject.values())
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_extracted_copy_has_all_records_of_the_chosen_people(spark, request, folder, monkeypatch):
+    root = request.getfixturevalue(folder)
+    a = jobs.anonymizer(spark, root)
+    chosen = {s for (s,) in jobs.resolve_data_subjects(spark, root).select("subject").distinct().collect()
+              if hashlib.sha256(s.encode()).hexdigest().startswith("0")}
+    free_text = {(t, c) for t in a.tables for c in a.text_columns(t)}
+    read = {(t.table, t.path) for t in a.plan() if t.pii_type in ("email", "phone")}
+    keys = {(r.table_name, r.row_key): False for r in jobs.locate_subject_data(spark, root).collect()
+            if r.subject in chosen and ((r.table_name, r.path) not in free_text or (r.table_name, r.path) in read)}
+    customers = {r.id for r in a.tables["customers"].select("id").collect()}
+    for r in a.tables["order_docs"].select("doc_id", "customer_id").collect():
+        if ("order_docs", str(r.doc_id)) in keys and r.customer_id in customers:
+            keys.setdefault(("customers", str(r.customer_id)), True)
+    rows = Counter((t, k and str(k)) for t, df in a.tables.items() for (k,) in df.select(df.columns[0]).collect())
+    written = {}
+    write = jobs.write_tables
+    monkeypatch.setattr(jobs, "write_tables", lambda s, t, target, **more: (written.update(target=target), write(s, t, target, **more))[1])
+    got = {(r.table_name, r.row_key): (r.rows_taken, r.by_reference) for r in jobs.extract_test_copy(spark, root).collect()}
+    assert got == {k: (rows[k], by_reference) for k, by_reference in keys.items()}
+    whole = jobs.anonymized_dataset(spark, root, with_policy=False)
+    for table, df in a.tables.items():
+        copy = spark.read.parquet(f"{written['target']}/{table}")
+        assert copy.schema == df.schema
+        wanted = [k for t, k in got if t == table]
+        first = whole[table][df.columns[0]].cast("string")
+        assert rows_of(copy) == rows_of(whole[table].where(first.isin([k for k in wanted if k]) | (first.isNull() if None in wanted else F.lit(False))))

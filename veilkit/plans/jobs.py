@@ -16,8 +16,9 @@ from veilkit.config import DEFAULT_RULES, EMAIL, NAME, PHONE
 from veilkit.functions.fakes import Faker
 from veilkit.functions.locale_words import LOCALES
 from veilkit.operators import detection as det
-from veilkit.operators import inventory, mapping, policy, reports, subjects
-from veilkit.operators.fields import column_fields, field_values, leaf_fields, spread, union_all
+from veilkit.operators import inventory, mapping, policy, reports, review, subjects
+from veilkit.operators.components import checkpointed
+from veilkit.operators.fields import Field, column_fields, field_values, leaf_fields, spread, union_all
 from veilkit.operators.scrub import ALL_KINDS, KNOWN_NAME, NEW_NAME, TextScrubber, framed, with_known_name_hits
 from veilkit.plans import json_documents
 from veilkit.plans.anonymize import Anonymizer
@@ -355,14 +356,74 @@ PERSON_RECORDS = {"contacts": ["mail", "telefone"], "employees": ["work_email",
                   "order_docs": ["customer.info.email", "customer.info.phone"]}
 
 
+def _identifier_fields(a: Anonymizer) -> list[Field]:
+    kinds = {(t.table, t.path) for t in a.plan() if t.pii_type in (EMAIL, PHONE)}
+    return [f for f in a.fields() if (f.table, f.path) in kinds]
+
+
 def resolve_data_subjects(spark: SparkSession, root: str) -> DataFrame:
     """Every address and phone number of the dataset with the person it belongs to."""
     a = anonymizer(spark, root)
-    kinds = {(t.table, t.path) for t in a.plan() if t.pii_type in (EMAIL, PHONE)}
-    cells = field_values(a.tables, [f for f in a.fields() if (f.table, f.path) in kinds])
+    fields = _identifier_fields(a)
+    kinds = {(f.table, f.path) for f in fields}
     linked = [a.tables[t].select(F.array(*[F.col(c) for c in columns if (t, c) in kinds]).cast("array<string>").alias("values"))
               for t, columns in PERSON_RECORDS.items() if t in a.tables]
-    return subjects.group_by_subject(cells, union_all(linked))
+    return subjects.group_by_subject(field_values(a.tables, fields), union_all(linked))
+
+
+def locate_subject_data(spark: SparkSession, root: str) -> DataFrame:
+    """Every record that holds a person's addresses or phone numbers, to answer access and erasure requests.
+
+    Columns, document fields and free text are searched. Free text gives hits
+    for known identifiers only; it adds none and connects nobody.
+    """
+    a = anonymizer(spark, root)
+    fields = _identifier_fields(a)
+    read = {(f.table, f.path) for f in fields}
+    texts = {t: [c for c in columns if (t, c) not in read] for t, columns in text_columns_of(a).items()}
+    places = subjects.identifier_places(a.tables, fields, texts, a.scrubber)
+    return subjects.locate_subjects(places, resolve_data_subjects(spark, root))
+
+
+def extract_test_copy(spark: SparkSession, root: str) -> DataFrame:
+    """A small anonymized copy of the dataset: a sixteenth of the people with all their records.
+
+    People are chosen by a hash, so every run takes the same ones. All versions
+    of a record go together, and customers that a taken order refers to come
+    along. The copy has every table, empty ones too, and is written to a new
+    folder under the work folder.
+
+    Returns:
+        table_name, row_key (the record's first column), rows_taken, and
+        by_reference, which tells that only an order led to the record.
+    """
+    a = anonymizer(spark, root)
+    places = subjects.identifier_places(a.tables, _identifier_fields(a), {}, a.scrubber)
+    people = resolve_data_subjects(spark, root).where(F.sha2("subject", 256).startswith("0"))
+    chosen = checkpointed(subjects.locate_subjects(places, people).select("table_name", "row_key").distinct()
+                          .withColumn("by_reference", F.lit(False)))
+
+    def taken(table, keys):
+        rows = a.tables[table]
+        keys = keys.where(F.col("table_name") == table).select(F.col("row_key").alias("_key"), "by_reference")
+        return rows.join(keys, rows[rows.columns[0]].cast("string").eqNullSafe(F.col("_key")))
+
+    if {"order_docs", "customers"} <= a.tables.keys():
+        referred = taken("order_docs", chosen).where("customer_id IS NOT NULL").select(
+            F.lit("customers").alias("table_name"), F.col("customer_id").cast("string").alias("row_key"), F.lit(True).alias("by_reference"))
+        chosen = checkpointed(chosen.union(referred).groupBy("table_name", "row_key").agg(F.min("by_reference").alias("by_reference")))
+    parts = {t: taken(t, chosen) for t in a.tables}
+    copy = {t: a.rewrite(t, df=parts[t].select(*df.columns)) for t, df in a.tables.items()}
+    write_tables(spark, copy, fresh_dir(spark, "test_copy"), sources=a.tables)
+    return union_all([rows.groupBy(F.lit(t).alias("table_name"), F.col("_key").alias("row_key"), "by_reference")
+                      .agg(F.count("*").alias("rows_taken")) for t, rows in parts.items()]).select(
+        "table_name", "row_key", "rows_taken", "by_reference")
+
+
+def scrub_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """How much personal data scrubbing removes from reviewed texts, what it misses and what it damages."""
+    a = anonymizer(spark, root)
+    return review.scrub_quality(spark.read.parquet(f"{root}/annotated_texts.parquet"), a.known_names(), a.scrubber)
 
 
 def missed_name_variants(spark: SparkSession, root: str) -> DataFrame:
@@ -479,32 +540,39 @@ def write_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 # -- checks on the anonymized copy ------------------------------------------------------------
 
-def _aligned(orig: DataFrame, out: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Original and output rows paired by key and position within the key."""
+def _aligned(orig: DataFrame, out: DataFrame, keys: tuple[str, ...], how: str = "inner") -> DataFrame:
+    """Original and output rows paired by key, null keys included, and position within the key."""
     w = Window.partitionBy(*keys).orderBy(*keys)
     o = orig.withColumn("_pos", F.row_number().over(w))
-    n = out.select(*[F.col(c).alias(c if c in keys else "__out__" + c) for c in out.columns]) \
-        .withColumn("_pos", F.row_number().over(w))
-    return o.join(n, [*keys, "_pos"])
+    n = out.select(*[F.col(c).alias("__out__" + c) for c in out.columns])
+    n = n.withColumn("_out_pos", F.row_number().over(Window.partitionBy(*["__out__" + k for k in keys]).orderBy(F.lit(0))))
+    on = F.col("_pos") == F.col("_out_pos")
+    for k in keys:
+        on = on & F.col(k).eqNullSafe(F.col("__out__" + k))
+    return o.join(n, on, how)
 
 
 def schema_preservation_check(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each column kept its place and type, and how many of its cells differ.
+
+    A row that only one side has counts as a changed cell in every column.
+    """
     a = anonymizer(spark, root, with_policy=True)
     outs = anonymized_dataset(spark, root)
-    frames = []
-    for t, orig in a.tables.items():
-        out = outs[t]
-        keys = APP_DATASET.keys[t]
-        out_fields = {f.name: (i, f.dataType.simpleString()) for i, f in enumerate(out.schema.fields)}
-        j = _aligned(orig, out, keys)
-        aggs = []
-        for i, f in enumerate(orig.schema.fields):
-            same = out_fields.get(f.name) == (i, f.dataType.simpleString())
-            other = F.col(f.name) if f.name in keys else F.col("__out__" + f.name)
-            aggs.append(F.struct(F.lit(f.name).alias("column_name"), F.lit(same).alias("same_type"),
-                                 F.count_if(~F.col(f.name).eqNullSafe(other)).cast("bigint").alias("changed_cells")))
-        frames.append(j.agg(F.array(*aggs).alias("a")).select(F.lit(t).alias("table_name"), F.inline("a")))
-    return union_all(frames)
+    return union_all([_column_changes(t, orig, outs[t], APP_DATASET.keys[t]) for t, orig in a.tables.items()])
+
+
+def _column_changes(table: str, orig: DataFrame, out: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    places = {f.name: (i, f.dataType.simpleString()) for i, f in enumerate(out.schema.fields)}
+    alone = F.col("_pos").isNull() | F.col("_out_pos").isNull()
+    counts = []
+    for i, f in enumerate(orig.schema.fields):
+        same = places.get(f.name) == (i, f.dataType.simpleString())
+        changed = alone | ~F.col(f.name).eqNullSafe(F.col("__out__" + f.name)) if f.name in places else F.lit(True)
+        counts.append(F.struct(F.lit(f.name).alias("column_name"), F.lit(same).alias("same_type"),
+                               F.count_if(changed).cast("bigint").alias("changed_cells")))
+    return _aligned(orig, out, keys, "full").agg(F.array(*counts).alias("a")).select(
+        F.lit(table).alias("table_name"), F.inline("a"))
 
 
 def _key_value_pairs(a: Anonymizer, outs: dict[str, DataFrame]) -> DataFrame:
@@ -518,8 +586,7 @@ def _key_value_pairs(a: Anonymizer, outs: dict[str, DataFrame]) -> DataFrame:
         j = _aligned(orig, outs[t], APP_DATASET.keys[t])
         for path, kind in targets.items():
             f = fields[(t, path)]
-            out_col = F.col(f.top) if f.top in APP_DATASET.keys[t] else F.col("__out__" + f.top)
-            pairs = F.arrays_zip(f.values().alias("o"), f.values_on(out_col).alias("n"))
+            pairs = F.arrays_zip(f.values().alias("o"), f.values_on(F.col("__out__" + f.top)).alias("n"))
             cells = j.select(F.explode(pairs).alias("p")).select(F.col("p.o").alias("o"), F.col("p.n").alias("n"))
             if kind == EMAIL and path in a.text_columns(t):
                 # a cell with several addresses is rewritten address by address
