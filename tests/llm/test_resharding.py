@@ -1,4 +1,5 @@
 import random
+import time
 import zlib
 from collections import defaultdict
 from itertools import product
@@ -7,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from veilkit.llm.jobs import reshard_documents
-from veilkit.llm.resharding import min_cost_flow, reshard, rewrite_affected
+from veilkit.llm.resharding import Block, min_cost_flow, plan_transfers, reshard, rewrite_affected
 
 
 def cheapest(supply, capacity, cost):
@@ -27,6 +28,22 @@ def test_flow_is_cheapest():
         assert (flow * cost).sum() == cheapest(supply, capacity, cost)
 
 
+def test_plan_for_many_old_files_moves_the_fewest_bytes():
+    rng = random.Random(9)
+    blocks = [Block(f"file{k:06}", 0, rng.randint(1, 5000) * (1 if k else 10**5), 1) for k in range(100_000)]
+    started = time.monotonic()
+    target, homes = plan_transfers(blocks, 16)
+    assert time.monotonic() - started < 60
+    filled = np.zeros(16, np.int64)
+    for b in blocks:
+        filled[target[b.old, b.block]] += b.size
+    assert len(target) == len(blocks) and len(homes) == 16
+    # The first file is larger than a new shard, and a file's only block is not divided; the other shards are even.
+    others = sorted(filled)[:-1]
+    assert blocks[0].size > filled.sum() / 16 and max(others) - min(others) < 2500
+    assert sum(homes[target[name, 0]] == name for name in homes) >= 15
+
+
 def test_shards_are_even_and_slots_gapless(spark, tmp_path):
     rng = random.Random(8)
     rows = [(k, "é" * rng.randint(0, 300), "abc"[min(2, k // 300)]) for k in range(900)]
@@ -54,7 +71,8 @@ def test_shards_are_even_and_slots_gapless(spark, tmp_path):
     assert must_move - 10 <= moved <= must_move * 1.02 + 700
     assert rewrite_affected(docs, F.col("old"), plan, f"{tmp_path}/new") == [0, 1, 2, 3]
     new = spark.read.parquet(f"{tmp_path}/new")
-    assert {(r.shard, r["count"]) for r in new.groupBy("shard").count().collect()} == {(k, len(s)) for k, s in slots.items()}
+    assert new.columns == ["doc_id", "text", "old", "shard", "_shard"] and new.where("shard = 'own'").count() == len(rows)
+    assert {(r._shard, r["count"]) for r in new.groupBy("_shard").count().collect()} == {(k, len(s)) for k, s in slots.items()}
 
 
 def test_even_shards_stay_and_empty_tables_work(spark, tmp_path):

@@ -77,42 +77,61 @@ def plan_transfers(blocks: list[Block], shards: int) -> tuple[dict[tuple[str, in
     sizes: dict[str, int] = {}
     for b in blocks:
         sizes[b.old] = sizes.get(b.old, 0) + b.size
-    names = sorted(sizes)
-    homes = sorted(sorted(names, key=lambda name: (-sizes[name], name))[:shards])
-    cost = np.ones((len(names), shards))
-    for k, name in enumerate(homes):
-        cost[names.index(name), k] = 0
-    total = sum(sizes.values())
+    homes = sorted(sorted(sizes, key=lambda name: (-sizes[name], name))[:shards])
+    # All other old shards have the same costs, so one source stands for them, however many there are.
+    source = {name: k for k, name in enumerate(homes)}
+    supply = np.zeros(len(homes) + 1, np.int64)
+    for name, size in sizes.items():
+        supply[source.get(name, -1)] += size
+    cost = np.ones((len(supply), shards))
+    cost[range(len(homes)), range(len(homes))] = 0
+    total = int(supply.sum())
     capacity = np.array([total // shards + (k < total % shards) for k in range(shards)])
-    left = min_cost_flow(np.array([sizes[name] for name in names]), capacity, cost)
-    row = {name: k for k, name in enumerate(names)}
+    left, stays = min_cost_flow(supply, capacity, cost), cost == 0
     target, filled = {}, np.zeros(shards, np.int64)
     for b in sorted(blocks, key=lambda b: (-b.size, b.old, b.block)):
-        chosen = int(left[row[b.old]].argmax())
-        left[row[b.old], chosen] -= b.size
+        amounts = left[source.get(b.old, -1)]
+        chosen = int((2 * amounts + stays[source.get(b.old, -1)]).argmax())
+        amounts[chosen] -= b.size
         filled[chosen] += b.size
         target[b.old, b.block] = chosen
-    _even_out(blocks, target, filled)
+    _even_out(blocks, target, filled, homes)
     return target, homes
 
 
-def _even_out(blocks: list[Block], target: dict[tuple[str, int], int], filled: np.ndarray) -> None:
-    """Blocks are not divisible, so the flow is met but for some bytes: move single blocks while that helps."""
+def _even_out(blocks: list[Block], target: dict[tuple[str, int], int], filled: np.ndarray, homes: list[str]) -> None:
+    """Blocks are not divisible, so the flow is met but for some bytes: move blocks while that helps.
+
+    Blocks that have left their old shard anyway go first.
+    Every move brings two shards closer to each other, so this ends.
+    """
     held: dict[int, list[Block]] = {k: [] for k in range(len(filled))}
     for b in blocks:
         held[target[b.old, b.block]].append(b)
-    for _ in range(20 * len(filled)):
-        high, low = int(filled.argmax()), int(filled.argmin())
+    settled = np.zeros(len(filled), bool)
+    while not settled.all():
+        high, low = int(np.where(settled, -1, filled).argmax()), int(filled.argmin())
         gap = int(filled[high] - filled[low])
-        fitting = [b for b in held[high] if 0 < b.size < gap]
-        if not fitting:
-            break
-        moved = min(fitting, key=lambda b: (abs(2 * b.size - gap), b.old, b.block))
-        held[high].remove(moved)
-        held[low].append(moved)
-        filled[high] -= moved.size
-        filled[low] += moved.size
-        target[moved.old, moved.block] = low
+        own = homes[high] if high < len(homes) else None
+        moved, room = [], gap // 2
+        for b in sorted(held[high], key=lambda b: (b.old == own, -b.size, b.old, b.block)):
+            if b.size <= room:
+                moved.append(b)
+                room -= b.size
+        if not moved:
+            fitting = [b for b in held[high] if b.size < gap]
+            moved = [min(fitting, key=lambda b: (b.old == own, b.size, b.old, b.block))] if fitting else []
+        if not moved:
+            settled[high] = True  # the smallest shard only grows, so this stays true
+            continue
+        size = sum(b.size for b in moved)
+        leaving = set(moved)
+        held[high] = [b for b in held[high] if b not in leaving]
+        held[low] += moved
+        filled[high] -= size
+        filled[low] += size
+        for b in moved:
+            target[b.old, b.block] = low
 
 
 def block_of(id_col: Column, text: Column, blocks: int) -> Column:
@@ -162,10 +181,19 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int = 16, id_col: str =
     return placed, plan.drop("first_slot")
 
 
+def _free_name(docs: DataFrame, name: str) -> str:
+    """The name, behind as many underscores as it takes to differ from the columns of ``docs``."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = "_" + name
+    return name
+
+
 def rewrite_affected(docs: DataFrame, old_shard: Column, plan: DataFrame, folder: str, id_col: str = "doc_id",
                      text_col: str = "text") -> list[int]:
     """Write the new shards that gave or took blocks under ``folder``, in subfolders shard=N.
 
+    All columns are kept. Where one of them is called shard, the subfolders are called _shard=N.
     A new shard that is exactly an old one is not written; its files stay in use.
 
     Returns:
@@ -179,12 +207,12 @@ def rewrite_affected(docs: DataFrame, old_shard: Column, plan: DataFrame, folder
     if not written:
         return []
     text = F.coalesce(F.col(text_col), F.lit(""))
-    keys = docs.withColumns({"_old": F.coalesce(old_shard.cast("string"), F.lit(""))}).withColumn(
-        "_block", block_of(F.col(id_col), text, plan.first().blocks))
+    shard, old, block = (_free_name(docs, name) for name in ("shard", "old_shard", "block"))
+    keys = docs.withColumns({old: F.coalesce(old_shard.cast("string"), F.lit("")),
+                             block: block_of(F.col(id_col), text, plan.first().blocks)})
     target = plan.where(F.col("shard").isin(written)).select(
-        F.col("old").alias("_old"), F.col("block").alias("_block"), F.col("shard").alias("_shard"))
-    (keys.join(F.broadcast(target), ["_old", "_block"]).drop("_old", "_block", "shard")
-     .withColumnRenamed("_shard", "shard").write.partitionBy("shard").parquet(folder))
+        F.col("old").alias(old), F.col("block").alias(block), F.col("shard").alias(shard))
+    keys.join(F.broadcast(target), [old, block]).drop(old, block).write.partitionBy(shard).parquet(folder)
     return written
 
 
@@ -207,7 +235,7 @@ def stored_places(docs: DataFrame, old_shard: Column, plan: DataFrame, written:
     shard_of = F.create_map(*[F.lit(x) for item in in_use.items() for x in item])[old] if in_use else F.lit(None)
     rows = docs.where(old.isin(*in_use)).select(*columns, shard_of.cast("int").alias("shard"))
     if written:
-        new = docs.sparkSession.read.parquet(folder).select(*columns, "shard")
+        new = docs.sparkSession.read.parquet(folder).select(*columns, F.col(_free_name(docs, "shard")).alias("shard"))
         rows = rows.union(new) if in_use else new
     before = Window.partitionBy("shard").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     files = rows.groupBy("shard", "file").count().select(

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 PARAGRAPH = re.compile(r"[^\n.!?]{1,200}[.!?]*|[.!?]+")
 CELLS = 12
 _CHARS_AT_ONCE = 4_000_000
+_STRETCH_BYTES = 1 << 26
 
 
 def paragraph_digests(text: str) -> np.ndarray:
@@ -172,15 +173,16 @@ def compare_versions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     documents with one id follow each other in an order that depends on their
     texts alone.
 
-    Documents are dealt into stretches of consecutive ids, as many as there are
-    shuffle partitions. Each stretch also gets the first document of the next
-    one, so texts move once and no task sees more than its stretch.
+    Documents are dealt into stretches of consecutive ids, one for each task and
+    of about ``_STRETCH_BYTES`` at most, so tasks grow in number and not in size.
+    Each stretch also gets the first document of the next one, so texts move once.
     """
     spark = docs.sparkSession
     # Null ids sort below all others.
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                         F.coalesce(F.col(id_col).cast("bigint"), F.lit(-2**63)).alias("place"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // _STRETCH_BYTES))
     steps = [k / parts for k in range(1, parts)]
     bounds = sorted(set(texts.select(F.col("place").cast("double").alias("at")).approxQuantile("at", steps, 0.1 / parts)))
     splits = [float("-inf"), *bounds, float("inf")] if bounds else [float("-inf"), 0.0, float("inf")]
@@ -194,7 +196,7 @@ def compare_versions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                  "filter(array(struct(stretch, false AS guest), struct(host AS stretch, true AS guest)), "
                  "s -> s.stretch IS NOT NULL)")).alias("s"))
              .select("doc_id", "place", "text", "s.*"))
-    ordered = dealt.repartition(parts, "stretch").sortWithinPartitions("stretch", "guest", "place", F.xxhash64("text"))
+    ordered = dealt.repartitionById(len(splits) - 1, F.col("stretch")).sortWithinPartitions("stretch", "guest", "place", F.xxhash64("text"))
     return ordered.select("doc_id", "text", "stretch", "guest").mapInArrow(
         _compare_with_next,
         "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
