@@ -567,8 +567,12 @@ def _column_changes(table: str, orig: DataFrame, out: DataFrame, keys: tuple[str
     alone = F.col("_pos").isNull() | F.col("_out_pos").isNull()
     counts = []
     for i, f in enumerate(orig.schema.fields):
-        same = places.get(f.name) == (i, f.dataType.simpleString())
-        changed = alone | ~F.col(f.name).eqNullSafe(F.col("__out__" + f.name)) if f.name in places else F.lit(True)
+        place, kind = places.get(f.name, (None, None))
+        same = (place, kind) == (i, f.dataType.simpleString())
+        before, after = F.col(f.name), F.col("__out__" + f.name)
+        if kind != f.dataType.simpleString():
+            before, after = before.cast("string"), after.cast("string")
+        changed = F.lit(True) if kind is None else alone | ~before.eqNullSafe(after)
         counts.append(F.struct(F.lit(f.name).alias("column_name"), F.lit(same).alias("same_type"),
                                F.count_if(changed).cast("bigint").alias("changed_cells")))
     return _aligned(orig, out, keys, "full").agg(F.array(*counts).alias("a")).select(
