@@ -19,7 +19,7 @@ from veilkit.operators.reports import pii_flags
 from veilkit.operators.scrub import with_known_name_hits
 from veilkit.plans.anonymize import Anonymizer
 from veilkit.plans.upsert import MergedTable
-from veilkit.sources.parquet import discover_dataset, path_exists
+from veilkit.sources.parquet import discover_dataset, is_file, path_exists
 
 
 def stream_of(spark: SparkSession, location: str, schema, max_files: int | None = None) -> DataFrame:
@@ -28,7 +28,7 @@ def stream_of(spark: SparkSession, location: str, schema, max_files: int | None
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     loc = location.rstrip("/")
-    if loc.endswith(".parquet"):
+    if is_file(spark, loc):  # a folder of part files can have a name like a file's
         parent, name = loc.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(parent)
     return reader.parquet(loc)
