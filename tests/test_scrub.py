@@ -1,6 +1,7 @@
 """Free-text scrubbing: hand-written cases, and a brute-force check over whole tables."""
 
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +48,25 @@ def test_only_marked_spans_change(spark, known):
         assert not set(shape.groups()) & set(re.findall("«(.*?)»", text)), (name, out[name])
 
 
+def test_words_end_where_unicode_says(spark, known):
+    """Marks, joiners and connectors are parts of words; small digits and control characters are not."""
+    texts = {"Firmina Rebordosa\u0301": False, "Firmina Rebordosa\u203f": False, "\u200dFirmina Rebordosa": False, "Firmina\x1cRebordosa": False,
+             "Firmina Rebordosa\u00b2": True, "Firmina\u2003Rebordosa": True, "Firmina Rebordosa": True}
+    out = {r.text: r.out for r in scrub_all(known, spark.createDataFrame([(t,) for t in texts], "text string")).collect()}
+    assert {t: "Rebordosa" not in new for t, new in out.items()} == texts
+
+
+def test_time_grows_with_the_length_of_a_text(spark):
+    names = [f"Teodora V{k}" for k in range(6000)]
+    a = Anonymizer(spark, {"people": spark.createDataFrame([(n,) for n in names], "customer_name string")},
+                   DatasetSpec(schemas={"people": ""}), "s", document_tables=())
+    text = "".join(f"{n} tel 937001254, " for n in names)
+    began = time.monotonic()
+    out = scrub_all(a, spark.createDataFrame([(text,)], "text string")).first().out
+    assert time.monotonic() - began < 30
+    assert "Teodora" not in out and "937001254" not in out and out.count(" tel ") == len(names)
+
+
 def test_known_name_gets_the_fake_of_its_column(spark, known):
     fake = spark.createDataFrame([("Teodora Vilaverde",)], "n string").select(known.faker.name(F.col("n"))).first()[0]
     rows = spark.createDataFrame([("Visto por Teodora Vilaverde.",), (None,), ("Visto por Teodora Vilaverde.",), (" ",)],
