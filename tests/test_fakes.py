@@ -147,3 +147,8 @@ def test_nearly_used_up_fakes_are_still_found(spark):
     keys = spark.createDataFrame([("name", f"Pessoa {k}", "Ana Eva Melo Sá") for k in range(8)],
                                  "pii_type string, original string, pseudonym string")
     assert collision_free(keys, tiny).select("pseudonym").distinct().count() == 8
+
+
+def test_digits_of_a_phone_number_are_drawn_once(spark):
+    plan = spark.range(1).select(Faker("s").phone(F.col("id").cast("string")).alias("fake"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("conv(") == 4
