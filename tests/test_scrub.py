@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import bruteforce as bf
+from veilkit.functions.text_search import BitmapFilter, name_places, word_runs
+from veilkit.operators.scrub import START, name_filter, prepare_dictionary
 from veilkit.plans import jobs
 from veilkit.plans.anonymize import Anonymizer
 from veilkit.sources.catalog import DatasetSpec
@@ -175,3 +177,19 @@ def test_top_new_name_candidates_bruteforce(spark, sf001):
     ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:20]
     got = [(r.candidate, r.occurrences) for r in jobs.top_new_name_candidates(spark, sf001).orderBy("rank").collect()]
     assert got == ranked
+
+
+def test_full_filter_lets_no_run_pass_whose_first_words_start_no_name(spark):
+    """With very many names, the filter of whole names passes nearly everything; first words still tell runs apart."""
+    names = spark.createDataFrame([("Teodora Maria Vilaverde",), ("Amâncio Reis",)], "name string")
+    start = BitmapFilter(name_filter(prepare_dictionary(names)), START)
+    full = BitmapFilter(b"\xff")
+    text = "Teodora ligou ontem; Teodora Maria Vilaverde e Amâncio Reis"
+    assert set(word_runs(text, [3], start, full)) == {"Teodora Maria Vilaverde"}
+    assert set(word_runs(text, [2], start, full)) == {"Teodora ligou", "Teodora Maria", "Amâncio Reis"}
+
+
+def test_few_and_many_names_are_found_in_the_same_places():
+    text = "\n(Ana) Ana Maria, Ana-Maria Anabela Ana Ana\n"
+    names = ["Ana", "Ana Maria", "(Ana)", "Ana Ana", "-"]
+    assert name_places(names, text) == name_places(names + [f"Rui {k}" for k in range(50)], text) != []
