@@ -36,7 +36,7 @@ class SortedLists:
         """(ids, scores) of the k best rows other than the query's own; ties go to smaller ids."""
         n = len(self.ids)
         if np.abs(query) @ self.largest >= EXACT:  # whole numbers of any size, at the cost of speed
-            scores = self.vectors.astype(object) @ query.astype(object)
+            scores = self.vectors.astype(np.int64).astype(object) @ query.astype(np.int64).astype(object)
             return self._best(np.arange(n), scores, query_id, k)
         up, down = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
         rows, scores, seen = np.empty(0, np.int64), np.empty(0), np.zeros(n, bool)
