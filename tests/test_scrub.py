@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import bruteforce as bf
-from veilkit.functions.text_search import BitmapFilter, name_places, word_runs
+from veilkit.functions.text_search import BitmapFilter, known_names_in, name_places, word_runs, word_runs_of_each
 from veilkit.operators.scrub import START, name_filter, prepare_dictionary
 from veilkit.plans import jobs
 from veilkit.plans.anonymize import Anonymizer
@@ -189,6 +189,18 @@ def test_full_filter_lets_no_run_pass_whose_first_words_start_no_name(spark):
     assert set(word_runs(text, [2], start, full)) == {"Teodora ligou", "Teodora Maria", "Amâncio Reis"}
 
 
+def test_texts_searched_together_give_the_runs_of_each(spark):
+    names = spark.createDataFrame([("Amâncio Reis",), ("Teodora",), ("Éder Maria 𝒜lves",)], "name string")
+    bitmap = name_filter(prepare_dictionary(names))
+    texts = ["visto por Amâncio", "Reis, Teodora", None, "", "🙂 Amâncio Reis; Amâncio Reis", "Éder Maria 𝒜lves", "x " * 100_000 + "Teodora", "Teodora"]
+    found = word_runs_of_each(texts, [1, 2, 3], BitmapFilter(bitmap, START), BitmapFilter(bitmap))
+    assert found == [[], ["Teodora"], [], [], ["Amâncio Reis"], ["Éder Maria 𝒜lves"], ["Teodora"], ["Teodora"]]
+
+
+def test_occurrences_of_known_names_are_leftmost_then_longest():
+    assert known_names_in("Ana Maria e Ana, Anabela", ["Ana", "Ana Maria", "Maria e"]) == ["Ana Maria", "Ana"]
+
+
 def test_few_and_many_names_are_found_in_the_same_places():
     text = "\n(Ana) Ana Maria, Ana-Maria Anabela Ana Ana\n"
     names = ["Ana", "Ana Maria", "(Ana)", "Ana Ana", "-"]
