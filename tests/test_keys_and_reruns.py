@@ -85,3 +85,8 @@ def test_nested_columns_of_any_table_and_map_values(spark):
     row = out.where("id = 3").first()
     assert row.owner.note == "x" and row.visits["Porto"].seen == 3 and row.visits["Faro"] is None
     assert [None if x is None else len(x) for x in row.lists] == [2, None, 0]
+
+
+def test_columns_are_classified_once_with_and_without_policy(spark, small_dataset):
+    detected = jobs.anonymizer(spark, small_dataset).detection()
+    assert jobs.anonymizer(spark, small_dataset, with_policy=True).detection() is detected
