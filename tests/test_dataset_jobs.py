@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from helpers import duck, rows_of
 from veilkit.plans import jobs
+from veilkit.plans.anonymize import Anonymizer
+from veilkit.sources.catalog import APP_DATASET
 
 
 def multiset(df):
@@ -62,6 +64,23 @@ def test_checks_pass_after_a_run(spark, sf001):
     assert links and all(r.shared_after >= r.shared_before for r in links)
 
 
+def test_pairs_of_keys_and_fakes_read_each_table_once(spark, tmp_path, capsys):
+    """The people and their fakes are made up for the test."""
+    columns = "id long, customer_name string, contact_email string"
+    before = [(1, "Rui Costa", "rui@a.pt"), (1, "Rui Costa", "rui@a.pt"), (None, "Rui Costa", None), (2, " ", "none"), (3, "Eva Reis", "eva@a.pt")]
+    after = [(1, "Ivo Melo", "x@b.pt"), (1, "Ivo Melo", "x@b.pt"), (None, "Gil Pinto", None), (2, " ", "none")]
+    tables = []
+    for name, rows in (("before", before), ("after", after)):
+        spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/{name}")
+        tables.append({"customers": spark.read.parquet(f"{tmp_path}/{name}")})
+    pairs = jobs._key_value_pairs(Anonymizer(spark, tables[0], APP_DATASET, "s"), tables[1])
+    capsys.readouterr()
+    pairs.explain()
+    assert capsys.readouterr().out.count("FileScan") == 2
+    assert Counter(tuple(r) for r in pairs.collect()) == {
+        ("name", "Rui Costa", "Ivo Melo"): 2, ("name", "Rui Costa", "Gil Pinto"): 1, ("email", "rui@a.pt", "x@b.pt"): 2}
+
+
 def test_mapping_has_no_passthrough_and_fakes_differ(spark, sf001):
     m = jobs.pseudonym_mapping(spark, sf001)
     assert m.where(F.col("original") == F.col("pseudonym")).count() == 0
